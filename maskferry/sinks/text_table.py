@@ -122,9 +122,9 @@ def _split_table(table: str) -> tuple[str | None, str]:
 def describe_table(spark: SparkSession, table: str) -> dict | None:
     """Columns, provider and location of an existing catalog table, or None."""
     database, name = _split_table(table)
-    if not spark.catalog.tableExists(name, database):
-        return None
     full = f"{_ident(database)}.{_ident(name)}" if database else _ident(name)
+    if not spark.catalog.tableExists(full):
+        return None
     info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
     columns = spark.table(full).columns
     return {

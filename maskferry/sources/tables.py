@@ -31,7 +31,7 @@ def register_parquet_table(spark: SparkSession, table: str, path: str, repoint:
         return "`" + s.replace("`", "``") + "`"
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {q(database)}")
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{q(database)}.{q(name)}"):
         info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {q(database)}.{q(name)}").collect()}
         here = (info.get("Location") or "").rstrip("/")
         if here.endswith(path.rstrip("/").split(":", 1)[-1]):
