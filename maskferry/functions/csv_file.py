@@ -1,0 +1,52 @@
+"""Parsing one whole export file that arrived as a unit (streaming ingest).
+
+The batch path parses exports held as a table of lines in parallel (see
+``maskferry.sources.csv_lines``). A stream that picks up each new file as
+one unit gets the file's whole text in one row; this helper splits it with
+exactly the same rules, so both paths yield the same records.
+"""
+
+from __future__ import annotations
+
+from maskferry.functions.csv_record import field_values, header_names, split_record
+
+
+def file_records(content: str) -> tuple[list[str], list[tuple]]:
+    """Header names and records ``(first_line, last_line, kind, reason, raw, values)`` of one file.
+
+    ``kind`` is 'good', 'bad', 'blank' or 'repeated_header'; ``reason`` is
+    'field_count' or 'unclosed_quote' for bad records.
+    """
+    lines = content.split("\n")
+    if content.endswith("\n"):
+        lines = lines[:-1]
+    if not lines:
+        return [], []
+    names = header_names(lines[0])
+    out: list[tuple] = []
+    i = 1
+    while i < len(lines):
+        j = i
+        odd = lines[i].count('"') % 2
+        while odd and j + 1 < len(lines):
+            j += 1
+            odd ^= lines[j].count('"') % 2
+        raw = "\n".join(lines[i : j + 1])
+        first, last = i + 1, j + 1
+        i = j + 1
+        if first == last and raw in ("", "\r"):
+            out.append((first, last, "blank", None, raw, None))
+            continue
+        text = raw[:-1] if raw.endswith("\r") else raw
+        split = None if odd else split_record(text)
+        if split is None:
+            out.append((first, last, "bad", "unclosed_quote", raw, None))
+            continue
+        if [f.strip().lower() for f in split[0]] == names:
+            out.append((first, last, "repeated_header", None, raw, None))
+            continue
+        if len(split[0]) != len(names):
+            out.append((first, last, "bad", "field_count", raw, None))
+            continue
+        out.append((first, last, "good", None, raw, field_values(text)))
+    return names, out

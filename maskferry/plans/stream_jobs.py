@@ -1,0 +1,44 @@
+"""Ready-made streaming jobs over the lake's tables, each run to completion and restarted once.
+
+The table file itself is the stream's source (its path as a one-file glob),
+so the stream reads exactly the given table. Each job runs its query to
+completion, then starts it again from the same checkpoint -- the restart
+must neither lose nor repeat anything -- and returns the output as read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from maskferry.plans.pipelines import remote
+from maskferry.plans.runs import PROFILE_CONTEXT, PROFILE_SENSITIVE, run_target, stand_in_service
+from maskferry.session import fresh_dir, join_path
+from maskferry.sources.tables import read_table
+from maskferry.streaming.migrations import stream_migrate, stream_validate_responses as validate_stream
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A glob matching only ``<folder>/<name>.parquet`` (stream sources need a folder or a glob)."""
+    return join_path(folder, f"[{name[0]}]{name[1:]}.parquet")
+
+
+def stream_migrate_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream profiles into crm_tar.profiles_enc with five columns tokenized, restarting once."""
+    schema = read_table(spark, folder, "profiles").schema
+    target = run_target(spark, "crm_tar", "profiles_enc", "profiles_stream")
+    checkpoint = fresh_dir(spark, "profiles_stream_checkpoint")
+    protect = remote(PROFILE_CONTEXT, stand_in_service())
+    source = table_glob(folder, "profiles")
+    stream_migrate(spark, source, schema, PROFILE_SENSITIVE, protect, target, checkpoint)
+    return stream_migrate(spark, source, schema, PROFILE_SENSITIVE, protect, target, checkpoint)
+
+
+def stream_validate_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate logged replies as a stream, deduplicated by response_id, restarting once."""
+    requests = read_table(spark, folder, "service_requests")
+    schema = read_table(spark, folder, "service_responses").schema
+    run = fresh_dir(spark, "validate_stream")
+    source = table_glob(folder, "service_responses")
+    output, checkpoint = join_path(run, "verdicts"), join_path(run, "checkpoint")
+    validate_stream(spark, requests, source, schema, output, checkpoint)
+    return validate_stream(spark, requests, source, schema, output, checkpoint)

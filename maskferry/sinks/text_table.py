@@ -12,8 +12,10 @@ the unquoted empty field produces. So NULL, ``''``, ``\\N``, padding and line
 breaks all come back as they went in. (The one value that cannot round-trip
 is the marker itself, a control-character string no real text holds.)
 
-Because records may span lines, readers use ``multiLine``: each file is one
-read task. Writers emit one file per task, so read parallelism follows
+Records end with a line feed, set explicitly: left to detection, a reader
+may take a carriage return inside the first value for the record separator.
+Corrupt input fails the read instead of being dropped. Because records may
+span lines, readers use ``multiLine``: each file is one read task. Writers emit one file per task, so read parallelism follows
 write parallelism.
 """
 
@@ -31,6 +33,7 @@ CSV_WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "header": "false",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -41,6 +44,7 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "header": "false",
+    "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -105,7 +109,7 @@ def register_external_table(
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
     cols = ", ".join(f"{_ident(c)} STRING" for c in columns)
-    opts = ", ".join(f"{_ident(k)} {_literal(v)}" for k, v in CSV_READ_OPTIONS.items() if k != "mode")
+    opts = ", ".join(f"{_ident(k)} {_literal(v)}" for k, v in CSV_READ_OPTIONS.items())
     full = f"{_ident(database)}.{_ident(name)}" if database else _ident(name)
     spark.sql(f"CREATE TABLE {full} ({cols}) USING csv OPTIONS ({opts}) LOCATION {_literal(path)}")
 
