@@ -40,7 +40,8 @@ class ServiceReplyError(RuntimeError):
 
 def build_request(names: Sequence[str], context: ServiceContext, rows: Sequence[Sequence[str | None]]) -> str:
     """Request text for ``rows`` (tuples of text values, None for NULL)."""
-    records = [{str(i): v for i, v in enumerate(row) if v is not None} for row in rows]
+    keys = [str(i) for i in range(len(names))]
+    records = [{k: v for k, v in zip(keys, row) if v is not None} for row in rows]
     columns = [{"name": n, "tablename": context.table} for n in names]
     return json.dumps(
         {"RECORDS": records, "COLUMNS": columns, "aid": context.aid, "tid": context.tid},

@@ -10,7 +10,9 @@ records, values go out as text, and every reply is checked (record count,
 column names, keys) before its values are used. A bad reply or a transport
 failure fails the task and so the job; since the write commits only on
 success, no plaintext and no partial output is left behind. Spark retries
-tasks, so the service sees each batch at least once.
+tasks, so the service sees each batch at least once. The call is marked
+nondeterministic so the optimizer evaluates it exactly once per row; filter
+rows *before* protecting them so the filter reaches the source scan.
 
 ``protect_local`` encrypts inside the JVM with ``aes_encrypt`` (AES-256-GCM,
 random 12-byte nonce, ``context|column`` as additional data). The key is
@@ -44,7 +46,7 @@ def _service_udf(
     def protect_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             columns = [pdf[k].tolist() for k in keys]
-            rows = [tuple(None if v is None or v is pd.NA or v != v else v for v in row) for row in zip(*columns)]
+            rows = list(zip(*columns))
             result: list[list[str | None]] = []
             for start in range(0, len(rows), batch_rows):
                 result.extend(call_service(transport, names, context, rows[start : start + batch_rows]))
@@ -53,7 +55,26 @@ def _service_udf(
                 columns=keys,
             )
 
-    return F.pandas_udf(protect_batches, schema)
+    # Nondeterministic on purpose: a filter on a protected column (including
+    # the not-null filters Spark infers for join keys) must not be pushed
+    # below the call, which would evaluate it -- and call the service -- twice.
+    return F.pandas_udf(protect_batches, schema).asNondeterministic()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has task slots.
+
+    Service calls are the costly part of the plan; a source read as fewer
+    splits than there are slots (one small file, one JDBC range) would leave
+    most executors idle. Large sources already have many splits and pass
+    through unchanged, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
 
 
 def protect_remote(
@@ -75,7 +96,7 @@ def protect_remote(
     packed = F.struct(*[text_of(F.col(quote_name(n)), types[n]).alias(str(i)) for i, n in enumerate(names)])
     tmp = unused_name(df, "protected")
     udf = _service_udf(names, context, transport, batch_rows)
-    out = df.withColumn(tmp, udf(packed))
+    out = spread(df).withColumn(tmp, udf(packed))
     position = {n: i for i, n in enumerate(names)}
     return out.select(
         *[

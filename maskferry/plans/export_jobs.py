@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskferry.operators.profiling import count_by
 from maskferry.operators.protect import protect_remote
 from maskferry.plans.exports import migrate_exports
 from maskferry.plans.pipelines import remote
@@ -63,10 +62,16 @@ def match_profiles_by_token(spark: SparkSession, folder: str) -> DataFrame:
 
     Both sides are protected first; rows are pre-counted per token on each
     side, so a token shared by very many rows is one row per side in the join.
+    NULL emails are dropped before protection (they take no part and are not
+    sent), so no filter sits on the protected column.
     """
     service = stand_in_service()
-    profiles = read_table(spark, folder, "profiles").select("email_address")
-    exports = csv_lines.parse_csv_exports(_lines(spark, folder)).select("email_address")
-    left = count_by(protect_remote(profiles, "email_address", PROFILE_CONTEXT, service), F.col("email_address"), "profile_rows")
-    right = count_by(protect_remote(exports, "email_address", PROFILE_CONTEXT, service), F.col("email_address"), "export_records")
-    return left.join(right, "key").select(F.col("key").alias("email_token"), "profile_rows", "export_records")
+    has_email = F.col("email_address").isNotNull()
+    profiles = read_table(spark, folder, "profiles").select("email_address").where(has_email)
+    exports = csv_lines.parse_csv_exports(_lines(spark, folder)).select("email_address").where(has_email)
+
+    def tokens(df: DataFrame, name: str) -> DataFrame:
+        protected = protect_remote(df, "email_address", PROFILE_CONTEXT, service)
+        return protected.groupBy(F.col("email_address").alias("email_token")).agg(F.count(F.lit(1)).alias(name))
+
+    return tokens(profiles, "profile_rows").join(tokens(exports, "export_records"), "email_token")

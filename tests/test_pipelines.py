@@ -27,11 +27,16 @@ def test_jobs_match_sql(spark, sf001, job):
 def test_migration_plan_is_one_scan_without_shuffle(spark, sf001, tmp_path):
     from maskferry.plans.pipelines import protected_output
 
-    df = spark.read.parquet(f"{sf001}/profiles.parquet")
-    out = protected_output(df, ["first_name", "email_address"], remote(CTX, DigestService()))
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan
-    assert plan.count("ArrowEvalPython") == 1
+    slots = spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{sf001}/profiles.parquet").repartition(slots * 2).write.parquet(str(tmp_path / "many"))
+    for path, exchanges in [(str(tmp_path / "many"), 0), (f"{sf001}/profiles.parquet", 1)]:
+        df = spark.read.parquet(path)
+        out = protected_output(df, ["first_name", "email_address"], remote(CTX, DigestService()))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1
+        assert plan.count("ArrowEvalPython") == 1
+        # a source with fewer splits than task slots is spread round-robin first
+        assert plan.count("Exchange") == exchanges
 
 
 def test_unknown_name_fails_before_writing(spark, sf001, tmp_path):
