@@ -62,12 +62,15 @@ def _service_udf(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has task slots.
+    """A source scan over at least as many partitions as the cluster has task slots.
 
-    Service calls are the costly part of the plan; a source read as fewer
+    Service calls are the costly part of a migration; a source read as fewer
     splits than there are slots (one small file, one JDBC range) would leave
-    most executors idle. Large sources already have many splits and pass
-    through unchanged, without a shuffle.
+    most executors idle, so it is dealt round-robin to all slots. Large
+    sources already have many splits and pass through unchanged, without a
+    shuffle. Meant for scans: counting the partitions of a plan that
+    shuffles would run its shuffle stages (and results after a shuffle are
+    already spread over the shuffle partitions).
     """
     if df.isStreaming:
         return df
@@ -96,7 +99,7 @@ def protect_remote(
     packed = F.struct(*[text_of(F.col(quote_name(n)), types[n]).alias(str(i)) for i, n in enumerate(names)])
     tmp = unused_name(df, "protected")
     udf = _service_udf(names, context, transport, batch_rows)
-    out = spread(df).withColumn(tmp, udf(packed))
+    out = df.withColumn(tmp, udf(packed))
     position = {n: i for i, n in enumerate(names)}
     return out.select(
         *[

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskferry.operators.protect import protect_remote
+from maskferry.operators.protect import protect_remote, spread
 from maskferry.plans.exports import migrate_exports
 from maskferry.plans.pipelines import remote
 from maskferry.plans.runs import EXPORT_CONTEXT, EXPORT_SENSITIVE, PROFILE_CONTEXT, run_target, stand_in_service
@@ -67,7 +67,7 @@ def match_profiles_by_token(spark: SparkSession, folder: str) -> DataFrame:
     """
     service = stand_in_service()
     has_email = F.col("email_address").isNotNull()
-    profiles = read_table(spark, folder, "profiles").select("email_address").where(has_email)
+    profiles = spread(read_table(spark, folder, "profiles").select("email_address").where(has_email))
     exports = csv_lines.parse_csv_exports(_lines(spark, folder)).select("email_address").where(has_email)
 
     def tokens(df: DataFrame, name: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from maskferry.functions.names import resolve
 from maskferry.functions.service import ServiceContext
 from maskferry.operators.columns import fill_blank, plain_then_sensitive, stringify
-from maskferry.operators.protect import MAX_BATCH_ROWS, protect_local, protect_remote
+from maskferry.operators.protect import MAX_BATCH_ROWS, protect_local, protect_remote, spread
 from maskferry.session import join_path
 from maskferry.sinks.text_table import (
     TargetMismatch,
@@ -121,7 +121,7 @@ def migrate_catalog(
     register: bool = True,
 ) -> DataFrame:
     """Catalog table -> protect -> append -> external table."""
-    return publish(scan_catalog_table(spark, table), sensitive, protect, target, register)
+    return publish(spread(scan_catalog_table(spark, table)), sensitive, protect, target, register)
 
 
 def migrate_jdbc(
@@ -136,7 +136,7 @@ def migrate_jdbc(
     register: bool = True,
 ) -> DataFrame:
     """JDBC table (read in parallel ranges) -> protect -> append -> external table."""
-    return publish(scan_jdbc(spark, url, table, properties, partition), sensitive, protect, target, register)
+    return publish(spread(scan_jdbc(spark, url, table, properties, partition)), sensitive, protect, target, register)
 
 
 def migrate_frame_text_route(

@@ -20,6 +20,10 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profiles")
 
 
+def _spread_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return protect.spread(read_table(spark, folder, name))
+
+
 def select_sensitive(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles' email and first name, listed as 'EMAIL_ADDRESS, first_name,'."""
     return columns.select_sensitive(_profiles(spark, folder), "EMAIL_ADDRESS, first_name,")
@@ -109,12 +113,14 @@ def build_requests_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def protect_remote(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles with the five sensitive columns replaced in place by service tokens."""
-    return protect.protect_remote(_profiles(spark, folder), PROFILE_SENSITIVE, PROFILE_CONTEXT, stand_in_service())
+    return protect.protect_remote(
+        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, PROFILE_CONTEXT, stand_in_service()
+    )
 
 
 def protect_all_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every profiles column tokenized; no table name is set, so tablename is ''."""
-    df = _profiles(spark, folder)
+    df = _spread_table(spark, folder, "profiles")
     context = ServiceContext(aid="5", tid="0", table="")
     return protect.protect_remote(df, df.columns, context, stand_in_service())
 
@@ -123,20 +129,22 @@ def protect_lineitem_remote(spark: SparkSession, folder: str) -> DataFrame:
     """Lineitem with part key, supplier key and ship date tokenized."""
     context = ServiceContext(aid="9", tid="0", table="lineitem")
     return protect.protect_remote(
-        read_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", context, stand_in_service()
+        _spread_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", context, stand_in_service()
     )
 
 
 def protect_documents_text(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the full text tokenized."""
     context = ServiceContext(aid="3", tid="0", table="documents")
-    return protect.protect_remote(read_table(spark, folder, "documents"), "text", context, stand_in_service())
+    return protect.protect_remote(_spread_table(spark, folder, "documents"), "text", context, stand_in_service())
 
 
 def protect_events_props(spark: SparkSession, folder: str) -> DataFrame:
     """Events with user id and props tokenized."""
     context = ServiceContext(aid="3", tid="0", table="events")
-    return protect.protect_remote(read_table(spark, folder, "events"), "props,user_id", context, stand_in_service())
+    return protect.protect_remote(
+        _spread_table(spark, folder, "events"), "props,user_id", context, stand_in_service()
+    )
 
 
 def protect_local(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,12 +25,13 @@ def test_jobs_match_sql(spark, sf001, job):
 
 
 def test_migration_plan_is_one_scan_without_shuffle(spark, sf001, tmp_path):
+    from maskferry.operators.protect import spread
     from maskferry.plans.pipelines import protected_output
 
     slots = spark.sparkContext.defaultParallelism
     spark.read.parquet(f"{sf001}/profiles.parquet").repartition(slots * 2).write.parquet(str(tmp_path / "many"))
     for path, exchanges in [(str(tmp_path / "many"), 0), (f"{sf001}/profiles.parquet", 1)]:
-        df = spark.read.parquet(path)
+        df = spread(spark.read.parquet(path))
         out = protected_output(df, ["first_name", "email_address"], remote(CTX, DigestService()))
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet") == 1
