@@ -64,7 +64,7 @@ def _service_udf(
 def spread(df: DataFrame) -> DataFrame:
     """A source scan over at least as many partitions as the cluster has task slots.
 
-    Service calls are the costly part of a migration; a source read as fewer
+    Service calls and encryption are the costly part of a migration; a source read as fewer
     splits than there are slots (one small file, one JDBC range) would leave
     most executors idle, so it is dealt round-robin to all slots. Large
     sources already have many splits and pass through unchanged, without a

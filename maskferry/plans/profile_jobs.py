@@ -149,13 +149,15 @@ def protect_events_props(spark: SparkSession, folder: str) -> DataFrame:
 
 def protect_local(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles with the five sensitive columns AES-GCM encrypted in place (run-scoped key)."""
-    return protect.protect_local(_profiles(spark, folder), PROFILE_SENSITIVE, session_key(), "5|0|individual_profile")
+    return protect.protect_local(
+        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, session_key(), "5|0|individual_profile"
+    )
 
 
 def protect_lineitem_local(spark: SparkSession, folder: str) -> DataFrame:
     """Lineitem with part key, supplier key and ship date AES-GCM encrypted (run-scoped key)."""
     return protect.protect_local(
-        read_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", session_key(), "9|0|lineitem"
+        _spread_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", session_key(), "9|0|lineitem"
     )
 
 
