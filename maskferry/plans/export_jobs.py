@@ -75,3 +75,22 @@ def match_profiles_by_token(spark: SparkSession, folder: str) -> DataFrame:
         return protected.groupBy(F.col("email_address").alias("email_token")).agg(F.count(F.lit(1)).alias(name))
 
     return tokens(profiles, "profile_rows").join(tokens(exports, "export_records"), "email_token")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return, used by the test suite.
+
+CSV_HEADER_MAPPING_SQL = """
+WITH h AS (
+  SELECT file_name, line,
+         list_transform(string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', ''), ','),
+                        lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))) AS cols
+  FROM profile_csv_lines WHERE line_no = 1
+)
+SELECT file_name, cols AS columns,
+       list_filter(['id', 'city', 'first_name', 'last_name', 'gender', 'birthday', 'score', 'email_address',
+                    'phone', 'national_id', 'notes'], lambda c: NOT list_contains(cols, c)) AS missing,
+       ends_with(line, chr(13)) AS crlf,
+       starts_with(line, chr(65279)) AS has_bom
+FROM h
+"""

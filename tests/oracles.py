@@ -55,7 +55,7 @@ def parse_exports(rows):
     good, bad, inventory = [], [], {}
     for f, ls in files.items():
         head = ls[0][1]
-        head = head[1:] if head.startswith("﻿") else head
+        head = head[1:] if head.startswith("\ufeff") else head
         head = head[:-1] if head.endswith("\r") else head
         names = [x.strip().lower() for x in head.split(",")]
         cnt = dict(lines=len(ls), records=0, bad=0, blank=0, rep=0)

@@ -27,7 +27,7 @@ def _made_up_file(spark):
     # made-up export lines for the test: multi-line quoted fields, CRLF, a BOM,
     # blank lines, a repeated header, short and long records and an unclosed quote
     lines = [
-        "﻿Id,First_Name, Notes\r",
+        "\ufeffId,First_Name, Notes\r",
         '1,Ann,"line one',
         "line two, with comma",
         'end""quote"\r',

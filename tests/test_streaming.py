@@ -50,7 +50,7 @@ def test_export_files_each_once(spark, tmp_path):
     # made-up export files for the test
     files = {
         "exports/a.csv": "id,email_address,first_name\n1,a@x,\"Ann\nMarie\"\n2,b@x\n",
-        "exports/b.csv": "﻿Email_Address,ID,First_Name\r\nc@x,3,Bo\r\n\r\nd@x,4,\"\"\r\n",
+        "exports/b.csv": "\ufeffEmail_Address,ID,First_Name\r\nc@x,3,Bo\r\n\r\nd@x,4,\"\"\r\n",
     }
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ck")
     target = Target(str(tmp_path / "lake"), "stream_db", "exports_enc")
