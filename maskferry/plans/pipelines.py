@@ -1,5 +1,10 @@
 """End-to-end migrations: source -> protect in place -> append text -> register table.
 
+Routes: ``migrate_catalog`` (catalog table), ``migrate_jdbc`` (database table
+read in parallel ranges) and ``migrate_csv`` (headered CSV files, the text
+route). CSV exports held as a table of raw lines go through
+``maskferry.plans.exports``.
+
 Each migration is one scan of the source and one write action, with no
 shuffle: names are resolved against the schema and the existing target is
 checked *before* anything is read or written; the protected values replace
@@ -32,6 +37,7 @@ from maskferry.sinks.text_table import (
     target_status,
 )
 from maskferry.sources.catalog import scan_catalog_table
+from maskferry.sources.csv_files import scan_csv
 from maskferry.sources.jdbc import RangeSplit, scan_jdbc
 
 Protector = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -139,12 +145,19 @@ def migrate_jdbc(
     return publish(spread(scan_jdbc(spark, url, table, properties, partition)), sensitive, protect, target, register)
 
 
-def migrate_frame_text_route(
-    df: DataFrame,
+def migrate_csv(
+    spark: SparkSession,
+    path: str,
     sensitive: str | Sequence[str],
     protect: Protector,
     target: Target,
     register: bool = False,
+    **options: str,
 ) -> DataFrame:
-    """The text route: NULLs in string columns become '' first, then as ``publish``."""
+    """Headered CSV files -> NULLs made '' -> protect -> append (no table unless asked).
+
+    The text route: every column is text as written in the files, and NULLs
+    become '' before protection, so empty cells are protected too.
+    """
+    df = spread(scan_csv(spark, path, **options))
     return publish(fill_blank(df), sensitive, protect, target, register)
