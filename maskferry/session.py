@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-LAKE_ROOT_CONF = "spark.maskferry.lake.root"
 
 
 def _join(base: str, *parts: str) -> str:
@@ -39,14 +38,6 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def lake_root(spark: SparkSession) -> str:
-    """Root under which example jobs publish their targets (``root/db/table``)."""
-    configured = spark.conf.get(LAKE_ROOT_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    return _join(shared_dir(spark), "lake")
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job, under the shared folder."""
     return _join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -1 +1 @@
-"""streaming."""
+"""Migrations and reply validation as restartable Structured Streaming queries."""

@@ -12,6 +12,8 @@ from tests.oracles import export_rows, parse_exports
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_exports_match_sequential_parser(spark, name):
     folder = os.path.join(data_root(), name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} table set next to the scale factors")
     lines = spark.read.parquet(f"{folder}/profile_csv_lines.parquet")
     good, bad, inventory = parse_exports(export_rows(folder))
     assert collections.Counter(tuple(r) for r in csv_lines.parse_csv_exports(lines).collect()) == collections.Counter(good)

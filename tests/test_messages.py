@@ -12,7 +12,6 @@ from tests.oracles import export_rows, parse_exports
 SENSITIVE = ["first_name", "last_name", "gender", "birthday", "email_address"]
 
 
-
 def test_encode_records_as_parsed_json(spark, sf001):
     got = collections.Counter(
         (r.id, json.dumps(json.loads(r.record), sort_keys=True)) for r in profile_jobs.encode_records(spark, sf001).collect()
