@@ -89,3 +89,15 @@ def test_typing_flags_bad_fields(spark):
     assert rows[2].id == 12 and rows[2].score == 7 and rows[2].bad_fields == []
     assert rows[3].id is None and rows[3].bad_fields == ["id", "birthday", "score"]
     assert rows[4].birthday is None and rows[4].bad_fields == ["birthday", "score"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["parse_csv_exports", "quarantine_bad_csv_records", "csv_file_inventory", "scan_csv_columns", "type_csv_profiles",
+     "migrate_csv_file", "match_profiles_by_token"],
+)
+def test_jobs_match_sql(spark, sf001, job):
+    from maskferry.plans import export_jobs
+    from tests.compare import assert_same
+
+    assert_same(getattr(export_jobs, job)(spark, sf001), sf001, getattr(export_jobs, job.upper() + "_SQL"))
