@@ -261,3 +261,27 @@ PROTECT_EVENTS_PROPS_SQL = (
     "SELECT event_id, ts, " + _tok("3|0|events", "user_id", "user_id::VARCHAR") + " AS user_id, event_type, value, "
     + _tok("3|0|events", "props", "props") + " AS props FROM events"
 )
+
+
+def _json_record(texts: list[str]) -> str:
+    """DuckDB text of a positional record: keys '0', '1', ... for the non-NULL values only."""
+    parts = ", ".join(f"CASE WHEN {t} IS NOT NULL THEN '\"{i}\":' || to_json({t}) END" for i, t in enumerate(texts))
+    return f"'{{' || concat_ws(',', {parts}) || '}}'"
+
+
+_SENSITIVE_TEXT = [PROFILE_TEXT[c] for c in SENSITIVE_COLUMNS]
+_PROFILE_DESCRIPTORS = ",".join(f'{{"name":"{c}","tablename":"individual_profile"}}' for c in SENSITIVE_COLUMNS)
+
+ENCODE_RECORDS_SQL = f"SELECT id, {_json_record(_SENSITIVE_TEXT)} AS record FROM profiles"
+BUILD_REQUESTS_SQL = (
+    "SELECT (id // 10000)::BIGINT AS batch, count(*)::INTEGER AS n_records, "
+    f"""'{{"RECORDS":[' || string_agg({_json_record(_SENSITIVE_TEXT)}, ',' ORDER BY id, """
+    + ", ".join(f"{t} NULLS FIRST" for t in _SENSITIVE_TEXT)
+    + f""") || '],"COLUMNS":[{_PROFILE_DESCRIPTORS}],"aid":"5","tid":"0"}}' AS request FROM profiles GROUP BY 1"""
+)
+BUILD_REQUESTS_CUSTOMER_SQL = (
+    "SELECT (c_custkey // 100)::BIGINT AS batch, count(*)::INTEGER AS n_records, "
+    f"""'{{"RECORDS":[' || string_agg({_json_record(["c_name", "c_acctbal::VARCHAR"])}, ',' ORDER BY c_custkey) """
+    """|| '],"COLUMNS":[{"name":"c_name","tablename":"customer"},{"name":"c_acctbal","tablename":"customer"}],"""
+    """"aid":"5","tid":"0"}' AS request FROM customer GROUP BY 1"""
+)

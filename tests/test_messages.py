@@ -101,3 +101,10 @@ def test_all_settings_run(spark):
     assert 1 not in rows and 22 not in rows
     counts = spark.read.parquet(f"{folder}/customer.parquet").count()
     assert rows[9].rows_written == counts
+
+
+def test_messages_match_sql(spark, sf001):
+    from tests.compare import assert_same
+
+    for job in ["encode_records", "build_requests", "build_requests_customer"]:
+        assert_same(getattr(profile_jobs, job)(spark, sf001), sf001, getattr(profile_jobs, job.upper() + "_SQL"))
