@@ -285,3 +285,11 @@ BUILD_REQUESTS_CUSTOMER_SQL = (
     """|| '],"COLUMNS":[{"name":"c_name","tablename":"customer"},{"name":"c_acctbal","tablename":"customer"}],"""
     """"aid":"5","tid":"0"}' AS request FROM customer GROUP BY 1"""
 )
+
+# Among versions tied on (updated_at, extracted_at) the job keeps the greatest
+# remaining row in column order (NULL lowest); the statement below says so.
+LATEST_PROFILE_PER_ID_SQL = (
+    "SELECT * FROM profiles QUALIFY row_number() OVER (PARTITION BY id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in ["updated_at", "extracted_at"] + [c for c in PROFILE_COLUMNS if c not in ("id", "updated_at", "extracted_at")])
+    + ") = 1"
+)

@@ -18,7 +18,8 @@ CTX = ServiceContext(aid="5", tid="0", table="individual_profile")
 
 @pytest.mark.parametrize(
     "job", ["migrate_customer_slice", "preview", "migrate_catalog_table", "rerun_appends_again", "incremental_migration",
-            "append_csv_roundtrip", "register_external_table", "scan_catalog_table"]
+            "append_csv_roundtrip", "register_external_table", "scan_catalog_table", "upsert_protected_profiles",
+            "append_hive_text_roundtrip"]
 )
 def test_jobs_match_sql(spark, sf001, job):
     assert_same(getattr(migration_jobs, job)(spark, sf001), sf001, getattr(migration_jobs, job.upper() + "_SQL"))

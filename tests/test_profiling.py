@@ -28,6 +28,10 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         assert abs(est - exact) <= 0.05 * exact
 
 
+def test_latest_matches_sql(spark, sf001):
+    assert_same(profile_jobs.latest_profile_per_id(spark, sf001), sf001, profile_jobs.LATEST_PROFILE_PER_ID_SQL)
+
+
 def test_latest_version_per_id(spark, sf001):
     got = {r.id: r for r in profile_jobs.latest_profile_per_id(spark, sf001).collect()}
     rows = spark.read.parquet(f"{sf001}/profiles.parquet").collect()
