@@ -101,6 +101,10 @@ def test_all_settings_run(spark):
     assert 1 not in rows and 22 not in rows
     counts = spark.read.parquet(f"{folder}/customer.parquet").count()
     assert rows[9].rows_written == counts
+    from maskferry.plans.settings_jobs import MIGRATE_ALL_SETTINGS_SQL
+    from tests.compare import assert_same
+
+    assert_same(migrate_all_settings(spark, folder), folder, MIGRATE_ALL_SETTINGS_SQL)
 
 
 def test_messages_match_sql(spark, sf001):
