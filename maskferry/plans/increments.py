@@ -6,12 +6,14 @@ wholly at or before the mark are skipped. The next mark -- the largest
 value published -- is computed from the written output (not a second scan
 of the source) and appended to a small marks table next to the target.
 
-``merge_into_current`` keeps one protected row per key: the stored snapshot
-and the new load are combined by one aggregation on the key (newest version
-wins, combined map-side, so a key with many versions is cheap), written as
-a new parquet snapshot, and the table is pointed at it. Merging the same
-load twice changes nothing. Each merge rewrites the snapshot (copy on
-write); earlier snapshots stay in place for readers still using them.
+``merge_into_current`` keeps one protected row per key in a table bucketed
+by the key: the load is reduced to its newest version per key (combined
+map-side, so a key with many versions is cheap), shuffled into the target's
+buckets and joined with the stored snapshot bucket by bucket, so the stored
+rows are never shuffled. The result is written as a new bucketed snapshot
+and the table is pointed at it. Merging the same load twice changes
+nothing. Each merge rewrites the snapshot (copy on write); earlier
+snapshots stay in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -93,32 +95,74 @@ def merge_into_current(
     sensitive: str | Sequence[str],
     protect: Protector,
     target: Target,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge ``load`` into the current-state table ``target`` (one row per ``key``); return it.
 
     A loaded version replaces the stored one only if it is newer by
-    ``newest_by`` (NULL oldest). The target holds protected text columns,
-    plain columns in source order, then the sensitive ones.
+    ``newest_by`` (NULL oldest); among equally new versions the greater row
+    wins, so the result does not depend on order. The target holds
+    protected text columns, plain columns in source order, then the
+    sensitive ones.
+
+    The target is bucketed by ``key`` (``buckets`` files per snapshot,
+    fixed when the table is created). A merge reduces the load to its newest
+    version per key, shuffles only that into the target's buckets, joins it
+    with the stored snapshot bucket by bucket -- the stored rows are not
+    shuffled -- and writes the next snapshot.
     """
     names = resolve(sensitive, load.columns)
     order = plain_then_sensitive(load, names)
+    rest = [c for c in order if c != key and c not in newest_by]
+
+    def rank(prefix: str = "") -> Column:
+        return F.struct(
+            *[F.col(prefix + c).cast("timestamp_ntz").alias(f"k_{c}") for c in newest_by],
+            *[F.col(prefix + c).alias(c) for c in list(newest_by) + rest],
+        )
+
     incoming = protected_output(load, names, protect)
+    newest = incoming.groupBy(key).agg(F.max(rank()).alias("v"))
     existing = describe_table(spark, target.name)
-    combined = incoming if existing is None else incoming.unionByName(spark.table(target.name).select(*order))
-    rest = [c for c in order if c != key and c not in newest_by]
-    rank = F.struct(
-        *[F.col(c).cast("timestamp_ntz").alias(f"k_{c}") for c in newest_by], *[F.col(c) for c in newest_by + rest]
-    )
-    newest = combined.groupBy(key).agg(F.max(rank).alias("v"))
-    current = newest.select(*[F.col(key) if c == key else F.col("v").getField(c).alias(c) for c in order])
+    if existing is None:
+        best = newest
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        stored = spark.table(target.name).select(key, rank().alias("s"))
+        joined = stored.join(newest, key, "full_outer")
+        best = joined.select(
+            key,
+            F.when(F.col("s").isNull(), F.col("v"))
+            .when(F.col("v").isNull(), F.col("s"))
+            .otherwise(F.greatest("s", "v"))
+            .alias("v"),
+        )
+        count = None
+    current = best.select(*[F.col(key) if c == key else F.col("v").getField(c).alias(c) for c in order])
     snapshot = join_path(target.path, f"v-{uuid.uuid4().hex[:12]}")
-    current.write.parquet(snapshot)
+    _write_snapshot(spark, current, key, target, snapshot, count)
+    return spark.table(f"`{target.database}`.`{target.table}`")
+
+
+def _write_snapshot(
+    spark: SparkSession, current: DataFrame, key: str, target: Target, snapshot: str, buckets: int | None
+) -> None:
+    """Write ``current`` as the target's next bucketed snapshot and point the table at it."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.database}`")
     full = f"`{target.database}`.`{target.table}`"
+    if buckets is not None:
+        current.write.bucketBy(buckets, key).sortBy(key).format("parquet").option("path", snapshot).saveAsTable(
+            f"{target.database}.{target.table}"
+        )
+        return
+    spec = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
+    info = {r.col_name: r.data_type for r in spec}
+    count = int((info.get("Num Buckets") or "0").strip() or 0)
+    staging = f"{target.table}__next_{uuid.uuid4().hex[:8]}"
+    current.write.bucketBy(count, key).sortBy(key).format("parquet").option("path", snapshot).saveAsTable(
+        f"{target.database}.{staging}"
+    )
+    spark.sql(f"DROP TABLE `{target.database}`.`{staging}`")
     literal = "'" + snapshot.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if existing is None:
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION {literal}")
-    else:
-        spark.sql(f"ALTER TABLE {full} SET LOCATION {literal}")
-        spark.catalog.refreshTable(f"{target.database}.{target.table}")
-    return spark.table(full)
+    spark.sql(f"ALTER TABLE {full} SET LOCATION {literal}")
+    spark.catalog.refreshTable(f"{target.database}.{target.table}")
