@@ -54,3 +54,16 @@ def test_merge_keeps_newest_and_is_idempotent(spark, tmp_path):
     assert rows["1"].name == digest_token("5", "0", "t", "name", "a2")
     assert rows["2"].name == digest_token("5", "0", "t", "name", "b")
     assert rows["3"].updated_at is None
+
+
+def test_merge_does_not_shuffle_stored_rows(spark, sf001, tmp_path):
+    profiles = spark.read.parquet(f"{sf001}/profiles.parquet")
+    target = Target(str(tmp_path / "lake"), "merge_plan_db", "current")
+    protect = remote(CTX, DigestService())
+    merge_into_current(spark, profiles.limit(100), "id", ["updated_at", "extracted_at"], "email_address", protect, target, buckets=8)
+    stored = spark.table("merge_plan_db.current")
+    load = profiles.groupBy(F.col("id").cast("string").alias("id")).agg(F.max("extracted_at").alias("x"))
+    plan = stored.join(load, "id", "full_outer")._jdf.queryExecution().executedPlan().toString()
+    scan_line = [line for line in plan.splitlines() if "merge_plan_db.current" in line][0]
+    below_stored = plan[plan.index(scan_line) - 200 : plan.index(scan_line)]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange" not in below_stored
