@@ -154,3 +154,36 @@ def decrypt_local(df: DataFrame, columns: Sequence[str], key: bytes, context: st
         return F.aes_decrypt(F.unhex(F.col(quote_name(name))), k, F.lit("GCM"), F.lit("DEFAULT"), aad).cast("string")
 
     return df.select(*[dec(c).alias(c) if c in chosen else F.col(quote_name(c)) for c in df.columns])
+
+
+def verify_local_cipher(df: DataFrame, columns: str | Sequence[str], key: bytes, context: str) -> DataFrame:
+    """Per listed column: non-NULL cells, and how many decrypt back to their own text.
+
+    Each value is encrypted as ``protect_local`` would and decrypted again in
+    the same row, so a key, context or column-binding problem shows up as a
+    count below ``cells``. One scan, one aggregation; nothing leaves the JVM.
+    """
+    names = resolve_columns(df, columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    k = key_column(df.sparkSession, key)
+
+    def back(name: str) -> Column:
+        plain = text_of(F.col(quote_name(name)), types[name])
+        aad = F.lit(f"{context}|{name}").cast("binary")
+        sealed = F.aes_encrypt(plain.cast("binary"), k, F.lit("GCM"), F.lit("DEFAULT"), F.lit("").cast("binary"), aad)
+        opened = F.aes_decrypt(sealed, k, F.lit("GCM"), F.lit("DEFAULT"), aad).cast("string")
+        return F.sum((opened == plain).cast("int"))
+
+    counts = df.agg(*[F.count(F.col(quote_name(n))).alias(f"c{i}") for i, n in enumerate(names)],
+                    *[back(n).alias(f"ok{i}") for i, n in enumerate(names)])
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("column_name"),
+                F.col(f"c{i}").cast("bigint").alias("cells"),
+                F.coalesce(F.col(f"ok{i}"), F.lit(0)).cast("bigint").alias("round_trip_ok"),
+            )
+            for i, n in enumerate(names)
+        ]
+    )
+    return counts.select(F.inline(rows))

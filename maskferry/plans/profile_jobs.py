@@ -293,3 +293,15 @@ LATEST_PROFILE_PER_ID_SQL = (
     + ", ".join(f"{c} DESC NULLS LAST" for c in ["updated_at", "extracted_at"] + [c for c in PROFILE_COLUMNS if c not in ("id", "updated_at", "extracted_at")])
     + ") = 1"
 )
+
+
+def verify_local_cipher(spark: SparkSession, folder: str) -> DataFrame:
+    """Encrypt the five sensitive profile columns with a run key and count the cells that decrypt back."""
+    return protect.verify_local_cipher(
+        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, session_key(), "5|0|individual_profile"
+    )
+
+
+VERIFY_LOCAL_CIPHER_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS cells, count({c}) AS round_trip_ok FROM profiles" for c in SENSITIVE_COLUMNS
+)
