@@ -73,3 +73,16 @@ def test_target_status():
     assert target_status(existing, ["name", "id"], "/lake/db/t") == "columns_differ"
     assert target_status(dict(existing, provider="parquet"), ["id", "name"], "/lake/db/t") == "format_differs"
     assert target_status(existing, ["id", "name"], "/lake/db/u") == "location_differs"
+
+
+def test_repoint_only_own_catalog_entries(spark, sf001, sf0001):
+    from maskferry.sources.tables import register_parquet_table
+
+    register_parquet_table(spark, "reg_test.p", f"{sf001}/customer.parquet")
+    register_parquet_table(spark, "reg_test.p", f"{sf0001}/customer.parquet", repoint=True)
+    assert spark.table("reg_test.p").count() == spark.read.parquet(f"{sf0001}/customer.parquet").count()
+    with pytest.raises(ValueError):
+        register_parquet_table(spark, "reg_test.p", f"{sf001}/customer.parquet")
+    spark.sql(f"CREATE TABLE reg_test.foreign USING parquet LOCATION '{sf001}/supplier.parquet'")
+    with pytest.raises(ValueError):
+        register_parquet_table(spark, "reg_test.foreign", f"{sf0001}/supplier.parquet", repoint=True)
