@@ -183,6 +183,9 @@ def stream_validate_responses(
 
     Repeats are dropped by a streaming deduplication on response_id whose
     state survives restarts in the checkpoint, however late a repeat comes.
+    That state keeps every response_id seen, spread over the shuffle
+    partitions; for large logs run the session with the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
     ``requests`` is a static lookup. Verdicts go to parquet under ``output``.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(responses)
