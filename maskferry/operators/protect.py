@@ -36,8 +36,31 @@ from maskferry.operators.columns import quote_name, resolve_columns, unused_name
 MAX_BATCH_ROWS = 1000
 
 
+def _chunks(rows: list, batch_rows: int, batch_chars: int | None) -> Iterator[list]:
+    """Consecutive runs of ``rows`` with at most ``batch_rows`` rows and about ``batch_chars`` characters."""
+    if batch_chars is None:
+        for start in range(0, len(rows), batch_rows):
+            yield rows[start : start + batch_rows]
+        return
+    chunk: list = []
+    size = 0
+    for row in rows:
+        width = sum(len(v) for v in row if v is not None)
+        if chunk and (len(chunk) >= batch_rows or size + width > batch_chars):
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(row)
+        size += width
+    if chunk:
+        yield chunk
+
+
 def _service_udf(
-    names: Sequence[str], context: ServiceContext, transport: Callable[[str], str], batch_rows: int
+    names: Sequence[str],
+    context: ServiceContext,
+    transport: Callable[[str], str],
+    batch_rows: int,
+    batch_chars: int | None = None,
 ):
     keys = [str(i) for i in range(len(names))]
     schema = T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
@@ -48,8 +71,8 @@ def _service_udf(
             columns = [pdf[k].tolist() for k in keys]
             rows = list(zip(*columns))
             result: list[list[str | None]] = []
-            for start in range(0, len(rows), batch_rows):
-                result.extend(call_service(transport, names, context, rows[start : start + batch_rows]))
+            for chunk in _chunks(rows, batch_rows, batch_chars):
+                result.extend(call_service(transport, names, context, chunk))
             yield pd.DataFrame(
                 {k: pd.Series([r[i] for r in result], dtype=object) for i, k in enumerate(keys)},
                 columns=keys,
@@ -86,11 +109,15 @@ def protect_remote(
     context: ServiceContext,
     transport: Callable[[str], str],
     batch_rows: int = MAX_BATCH_ROWS,
+    batch_chars: int | None = None,
 ) -> DataFrame:
     """Replace the listed columns of ``df`` in place with the service's tokens (strings).
 
     NULL values are not sent and stay NULL; ``''`` is sent. Other columns keep
-    their values and types, and the column order is unchanged.
+    their values and types, and the column order is unchanged. A request
+    carries at most ``batch_rows`` records and, if ``batch_chars`` is set,
+    about that many characters of values (a single larger record still goes
+    alone), for services that limit request size.
     """
     if not 1 <= batch_rows <= MAX_BATCH_ROWS:
         raise ValueError(f"batch_rows must be between 1 and {MAX_BATCH_ROWS}")
@@ -98,7 +125,7 @@ def protect_remote(
     types = {f.name: f.dataType for f in df.schema.fields}
     packed = F.struct(*[text_of(F.col(quote_name(n)), types[n]).alias(str(i)) for i, n in enumerate(names)])
     tmp = unused_name(df, "protected")
-    udf = _service_udf(names, context, transport, batch_rows)
+    udf = _service_udf(names, context, transport, batch_rows, batch_chars)
     out = df.withColumn(tmp, udf(packed))
     position = {n: i for i, n in enumerate(names)}
     return out.select(

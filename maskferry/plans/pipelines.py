@@ -60,11 +60,16 @@ class Target:
         return f"{self.database}.{self.table}"
 
 
-def remote(context: ServiceContext, transport: Callable[[str], str], batch_rows: int = MAX_BATCH_ROWS) -> Protector:
+def remote(
+    context: ServiceContext,
+    transport: Callable[[str], str],
+    batch_rows: int = MAX_BATCH_ROWS,
+    batch_chars: int | None = None,
+) -> Protector:
     """Protect by the service behind ``transport`` (see ``operators.protect.protect_remote``)."""
 
     def run(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return protect_remote(df, columns, context, transport, batch_rows)
+        return protect_remote(df, columns, context, transport, batch_rows, batch_chars)
 
     return run
 

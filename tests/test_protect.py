@@ -107,3 +107,15 @@ def test_verify_local_cipher(spark, sf001):
     df = spark.createDataFrame([("a", None), ("", "b")], "x string, y string")
     got = {r.column_name: (r.cells, r.round_trip_ok) for r in verify_local_cipher(df, "x,y", b"k" * 16, "ctx").collect()}
     assert got == {"x": (2, 2), "y": (1, 1)}
+
+
+def test_request_size_limit(spark):
+    from maskferry.operators.protect import _chunks
+
+    rows = [("a" * 10,), (None,), ("b" * 25,), ("c",), ("d" * 40,)]
+    assert [len(c) for c in _chunks(rows, 1000, 30)] == [2, 2, 1]
+    assert [len(c) for c in _chunks(rows, 2, None)] == [2, 2, 1]
+    df = spark.createDataFrame([(v,) for (v,) in rows], "v string")
+    whole = sorted(map(tuple, protect_remote(df, "v", CTX, DigestService()).fillna("~").collect()))
+    limited = sorted(map(tuple, protect_remote(df, "v", CTX, DigestService(), batch_chars=30).fillna("~").collect()))
+    assert whole == limited
