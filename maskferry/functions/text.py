@@ -12,7 +12,11 @@ sent to the protection service, a value under encryption -- uses one form:
 * binary: lower-case hex; arrays, maps and structs: JSON;
 * strings: unchanged. NULL stays NULL.
 
-Spark's own casts give these forms, so all of it stays in generated code.
+Spark's own casts give these forms, so all of it stays in generated code --
+except that, on Java runtimes before 19, the cast of a double can print one
+digit too many or miss a shorter form (seen for 1.0E23 and for magnitudes around 1e16-1e18). Such texts are
+recognized by their 16 or more significant digits in E notation and rebuilt from the shortest
+``%.Ne`` rendering that reads back to the same double.
 """
 
 from __future__ import annotations
@@ -22,6 +26,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _shortest_scientific(c: Column) -> Column:
+    """Java-style ``d.dddE<n>`` text of double ``c`` with the fewest digits that read back exactly."""
+    choice = None
+    for p in range(16, -1, -1):
+        rendered = F.format_string(f"%.{p}e", c)
+        reads_back = rendered.try_cast("double") == c
+        choice = rendered if choice is None else F.when(reads_back, rendered).otherwise(choice)
+    mantissa = F.regexp_extract(choice, r"^(-?[0-9]+(\.[0-9]*?)?)0*e", 1)
+    mantissa = F.when(mantissa.contains("."), F.regexp_replace(mantissa, r"\.$", ".0")).otherwise(F.concat(mantissa, F.lit(".0")))
+    exponent = F.regexp_extract(choice, r"e([+-][0-9]+)$", 1).cast("int")
+    return F.concat(mantissa, F.lit("E"), exponent.cast("string"))
+
+
+def _double_text(c: Column) -> Column:
+    text = c.cast("string")
+    too_long = F.length(F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.", "")) >= 16
+    return F.when(too_long, _shortest_scientific(c)).otherwise(text)
+
+
 def text_of(c: Column, dtype: T.DataType) -> Column:
     """The text form of column ``c`` whose type is ``dtype``."""
     if isinstance(dtype, T.StringType):
@@ -32,4 +55,6 @@ def text_of(c: Column, dtype: T.DataType) -> Column:
         return F.to_json(c)
     if isinstance(dtype, T.VariantType):
         return F.to_json(c)
+    if isinstance(dtype, T.DoubleType):
+        return _double_text(c)
     return c.cast("string")

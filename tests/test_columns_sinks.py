@@ -86,3 +86,17 @@ def test_repoint_only_own_catalog_entries(spark, sf001, sf0001):
     spark.sql(f"CREATE TABLE reg_test.foreign USING parquet LOCATION '{sf001}/supplier.parquet'")
     with pytest.raises(ValueError):
         register_parquet_table(spark, "reg_test.foreign", f"{sf0001}/supplier.parquet", repoint=True)
+
+
+def test_double_text_is_shortest(spark):
+    import random
+
+    random.seed(7)
+    values = [1.2691259140151557e18, 6.735165412994543e18, 3.710120104075438e16, 1e23, 0.1 + 0.2, -2.5e-7]
+    values += [random.uniform(-1e18, 1e18) for _ in range(200)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in columns.stringify(df).collect()]
+    for v, text in zip(values, got):
+        mantissa = text.split("E")[0].lstrip("-").replace(".", "").strip("0")
+        assert float(text) == v
+        assert len(mantissa) <= len(repr(abs(v)).split("e")[0].replace(".", "").strip("0"))
