@@ -150,14 +150,14 @@ def protect_events_props(spark: SparkSession, folder: str) -> DataFrame:
 def protect_local(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles with the five sensitive columns AES-GCM encrypted in place (run-scoped key)."""
     return protect.protect_local(
-        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, session_key(), "5|0|individual_profile"
+        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, session_key(spark), "5|0|individual_profile"
     )
 
 
 def protect_lineitem_local(spark: SparkSession, folder: str) -> DataFrame:
     """Lineitem with part key, supplier key and ship date AES-GCM encrypted (run-scoped key)."""
     return protect.protect_local(
-        _spread_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", session_key(), "9|0|lineitem"
+        _spread_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", session_key(spark), "9|0|lineitem"
     )
 
 
@@ -298,7 +298,7 @@ LATEST_PROFILE_PER_ID_SQL = (
 def verify_local_cipher(spark: SparkSession, folder: str) -> DataFrame:
     """Encrypt the five sensitive profile columns with a run key and count the cells that decrypt back."""
     return protect.verify_local_cipher(
-        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, session_key(), "5|0|individual_profile"
+        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, session_key(spark), "5|0|individual_profile"
     )
 
 

@@ -49,9 +49,22 @@ def run_target(spark: SparkSession, database: str, table: str, job: str) -> Targ
     return Target(root=fresh_dir(spark, job), database=database, table=table)
 
 
-def session_key() -> bytes:
-    """A random 32-byte AES key for one run of a ready-made job.
+KEY_FILE_CONF = "spark.maskferry.cipher.keyfile"
 
-    Real runs pass their own key; this one exists only for the run's lifetime.
+
+def session_key(spark: SparkSession) -> bytes:
+    """The AES key for a ready-made local-cipher job.
+
+    If the session names a key file (``spark.maskferry.cipher.keyfile``: a
+    file holding the 16, 24 or 32 raw key bytes, on storage the cluster can
+    read), that key is used; otherwise a random 32-byte key that exists only
+    for the run's lifetime. The key never appears in plans or messages.
     """
-    return os.urandom(32)
+    path = spark.conf.get(KEY_FILE_CONF, None)
+    if not path:
+        return os.urandom(32)
+    row = spark.read.format("binaryFile").load(path).select("content").first()
+    key = bytes(row.content) if row is not None else b""
+    if len(key) not in (16, 24, 32):
+        raise ValueError(f"key file {path} must hold 16, 24 or 32 bytes")
+    return key

@@ -119,3 +119,19 @@ def test_request_size_limit(spark):
     whole = sorted(map(tuple, protect_remote(df, "v", CTX, DigestService()).fillna("~").collect()))
     limited = sorted(map(tuple, protect_remote(df, "v", CTX, DigestService(), batch_chars=30).fillna("~").collect()))
     assert whole == limited
+
+
+def test_local_cipher_job_uses_callers_key_file(spark, sf001, tmp_path):
+    from maskferry.plans.runs import KEY_FILE_CONF
+
+    key = bytes(range(100, 132))
+    # made-up key for the test
+    (tmp_path / "k.bin").write_bytes(key)
+    spark.conf.set(KEY_FILE_CONF, str(tmp_path / "k.bin"))
+    try:
+        enc = profile_jobs.protect_local(spark, sf001)
+        dec = decrypt_local(enc, SENSITIVE.split(","), key, "5|0|individual_profile")
+        want = profile_jobs.columns.stringify(spark.read.parquet(f"{sf001}/profiles.parquet"), SENSITIVE.split(","))
+        assert collections.Counter(map(tuple, dec.collect())) == collections.Counter(map(tuple, want.collect()))
+    finally:
+        spark.conf.unset(KEY_FILE_CONF)
