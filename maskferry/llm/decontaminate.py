@@ -35,8 +35,8 @@ RANK, SPARE = 160, 32
 FIT_ROWS, FIT_TASKS = 8_000, 16
 # Words in more than this share of all documents say little; an item's rarest words count however frequent they are.
 COMMON, RAREST = 0.02, 8
-# Least cosine of a candidate, and least share of an item's (and its answer's) words found in order.
-NEAR, SHARE = 0.6, 0.8
+# Least cosine of a candidate, and least shares of an item's and of its answer's words found in order.
+NEAR, SHARE, ANSWERED = 0.6, 0.8, 0.5
 # ASCII signs other than letters and digits separate words.
 SIGNS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -231,7 +231,7 @@ class Finder:
             if sum(map(set(place).__contains__, words)) < SHARE * len(words):  # no order can make up for missing words
                 continue
             share = longest_common(words, place) / len(words)
-            if share >= SHARE and longest_common(answer, place) >= SHARE * len(answer):
+            if share >= SHARE and longest_common(answer, place) >= ANSWERED * len(answer):
                 done.add((doc, item))
                 yield doc, item, cosine, share
 
