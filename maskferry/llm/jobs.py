@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskferry.llm import bpe, decontaminate, exact_dedup, language, simhash, toxicity
+from maskferry.llm import bpe, chat, decontaminate, exact_dedup, language, secrets, shards, simhash, toxicity
 from maskferry.llm.staging import remainder_of_id
 from maskferry.sources.tables import read_table
 
@@ -66,3 +66,44 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents contain, word for word or reworded."""
     return decontaminate.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """For every conversation, digests of its turns and of all trained text, read back from the formatted examples."""
+    examples = chat.expand_replies(turns).select(
+        "conv_id", "example", "formatted", chat.trained_text(F.col("formatted"), F.col("loss_start"), F.col("loss_chars")).alias("trained")
+    )
+    # The last example of a conversation holds all its turns.
+    found = examples.groupBy("conv_id").agg(
+        chat.read_turns(F.max_by("formatted", "example")).alias("turns"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("example", "trained")))["trained"], "").alias("trained"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(every, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+# Text in a shard of the documents table, at most.
+SHARD_BYTES = 64 << 20
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, none above 64 MiB of text."""
+    return shards.assign_shards(read_table(spark, folder, "documents"), SHARD_BYTES)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: how many of each known form, a digest of their places, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_models(secrets.labelled_strings(docs)))
+    known = F.filter("secrets", lambda s: ~s.startswith("random:"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, secrets.FORMS), F.sha2(F.array_join(known, ","), 256).alias("base_sha256"), F.array_join("secrets", ",").alias("spans")
+    )
