@@ -16,7 +16,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,31 +87,36 @@ class Encoder:
         self._pieces = regex.compile(PIECES)
         self._seam = regex.compile(r"(?<=\p{L}) (?=\p{L})")
         self._special = regex.compile("|".join(map(regex.escape, vocabulary.special)) or r"(?!)")
-        self._left = lru_cache(None)(lambda token: self._spine(token, 0))
-        self._right = lru_cache(None)(lambda token: self._spine(token, 1))
-        self._follows = lru_cache(REMEMBERED)(self._may_follow)
+        self._spines: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        self._checked: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
         self._heads: dict[bytes, bytes] = {}
 
     def _spine(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stood at one end of ``token`` (0 left, 1 right) while it was built, each with the rank that ended it."""
-        found, ended = [(token, NEVER)], NEVER
-        while halves := self.vocabulary.halves.get(token):
-            ended, token = self.vocabulary.merges[halves][0], halves[side]
-            found.append((token, ended))
+        if (found := self._spines.get((token, side))) is None:
+            found = self._spines[token, side] = [(token, NEVER)]
+            while halves := self.vocabulary.halves.get(token):
+                token = halves[side]
+                found.append((token, self.vocabulary.merges[halves][0]))
         return found
 
-    def _may_follow(self, pair: tuple[int, int]) -> bool:
+    def _follows(self, pair: tuple[int, int]) -> bool:
         """Whether two tokens can stand side by side: no merge across their border ever comes before those inside them.
 
         Of equal merges the left one comes first. ``-1`` is the start of the text.
         """
+        if (known := self._checked.get(pair)) is not None:
+            return known
+        if len(self._checked) >= REMEMBERED:
+            self._checked.clear()
         rank = self.vocabulary.merges.get
-        return pair[0] < 0 or not any(
+        self._checked[pair] = fits = pair[0] < 0 or not any(
             (found := rank((a, b))) and found[0] < a_ended and found[0] <= b_ended
-            for a, a_ended in self._right(pair[0])
-            for b, b_ended in self._left(pair[1])
+            for a, a_ended in self._spine(pair[0], 1)
+            for b, b_ended in self._spine(pair[1], 0)
         )
+        return fits
 
     def tokens(self, piece: bytes) -> Iterator[int]:
         """The tokens of one piece, each as soon as it is final."""
