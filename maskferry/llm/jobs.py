@@ -45,7 +45,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a grammar fitted on the labelled documents of the training split."""
     docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), remainder_of_id("doc_id", 3) == 1
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    grammar = toxicity.fit_grammar(docs.join(labels, "doc_id"))
+    grammar = toxicity.fit_grammar(docs, labels)
     return toxicity.score_toxicity(docs, grammar).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )

@@ -166,14 +166,16 @@ def shortest_covering(chosen: dict[str, int]) -> set[str]:
     return {s for s in kept if not any(p in kept for p in stems_of(s.rstrip("-")) if p != s and len(p) <= len(s))}
 
 
-def fit_grammar(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_rows: int = FIT_ROWS) -> Grammar:
-    """Learn insults and clause weights from labelled texts (``toxic`` 1 or 0; rows without a label are left out).
+def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_rows: int = FIT_ROWS) -> Grammar:
+    """Learn insults and clause weights from the texts that ``labels`` calls toxic (1) or not (0).
 
-    Fitted on at most about ``max_rows`` rows. Without any labels, or with
-    labels of one kind only, the grammar knows no insults beyond the fixed
-    words and keeps the weights it starts with.
+    Fitted on at most about ``max_rows`` labels; null ones are left out.
+    Without any labels, or with labels of one kind only, the grammar knows no
+    insults beyond the fixed words and keeps the weights it starts with.
     """
-    rows = bounded_sample(labelled.where(F.col(toxic).isNotNull()).select(key, text, F.col(toxic).alias("toxic")), key, max_rows)
+    some = bounded_sample(labels.where(F.col(toxic).isNotNull()).select(key, F.col(toxic).alias("toxic")), key, max_rows)
+    # The sample is bounded by ``max_rows`` short rows, so that it goes to the texts and not they to it.
+    rows = docs.select(key, text).join(F.broadcast(some), key)
     rows = pin(rows)
     sizes = rows.agg(F.count("*").alias("n"), F.sum(F.when(F.col("toxic") > 0, 1)).alias("bad")).first()
     if not sizes.bad or sizes.bad == sizes.n:
