@@ -28,11 +28,9 @@ from pyspark.sql import types as T
 
 def _shortest_scientific(c: Column) -> Column:
     """Java-style ``d.dddE<n>`` text of double ``c`` with the fewest digits that read back exactly."""
-    choice = None
-    for p in range(16, -1, -1):
-        rendered = F.format_string(f"%.{p}e", c)
-        reads_back = rendered.try_cast("double") == c
-        choice = rendered if choice is None else F.when(reads_back, rendered).otherwise(choice)
+    digits = F.sequence(F.lit(0), F.lit(16))
+    forms = F.transform(digits, lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), c))
+    choice = F.element_at(F.filter(forms, lambda t: t.try_cast("double") == c), 1)
     mantissa = F.regexp_extract(choice, r"^(-?[0-9]+(\.[0-9]*?)?)0*e", 1)
     mantissa = F.when(mantissa.contains("."), F.regexp_replace(mantissa, r"\.$", ".0")).otherwise(F.concat(mantissa, F.lit(".0")))
     exponent = F.regexp_extract(choice, r"e([+-][0-9]+)$", 1).cast("int")

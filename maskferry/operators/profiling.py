@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,10 @@ def column_quality_profile(df: DataFrame) -> DataFrame:
     )
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     is_string = F.col("column_name").isin(strings) if strings else F.lit(False)
+    # A table without rows still has columns.
+    every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    counts = ["rows", "nulls", "empty", "distinct_values"]
+    summary = every.join(summary, "column_name", "left").fillna(0, counts)
     return summary.select(
         "column_name",
         F.col("rows").cast("bigint").alias("rows"),
@@ -105,8 +109,3 @@ def top_frequent_values(df: DataFrame, columns: str | Sequence[str], k: int = 10
         .where(F.col("rank") <= k)
         .select("column_name", F.col("rank").cast("int"), "value", F.col("rows").cast("bigint"))
     )
-
-
-def count_by(df: DataFrame, key: Column, name: str) -> DataFrame:
-    """Rows per non-NULL ``key`` value, combined map-side."""
-    return df.select(key.alias("key")).where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias(name))

@@ -84,23 +84,14 @@ def _service_udf(
     return F.pandas_udf(protect_batches, schema).asNondeterministic()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """A source scan over at least as many partitions as the cluster has task slots.
-
-    Service calls and encryption are the costly part of a migration; a source read as fewer
-    splits than there are slots (one small file, one JDBC range) would leave
-    most executors idle, so it is dealt round-robin to all slots. Large
-    sources already have many splits and pass through unchanged, without a
-    shuffle. Meant for scans: counting the partitions of a plan that
-    shuffles would run its shuffle stages (and results after a shuffle are
-    already spread over the shuffle partitions).
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin to ``partitions`` tasks; as it is, without a shuffle, if none are given.
+
+    For a source read as very few splits (one small file, one JDBC range),
+    where service calls or encryption would leave most executors idle. It
+    moves unprotected values through shuffle files, so it is off by default.
     """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    return df if partitions is None or df.isStreaming else df.repartition(partitions)
 
 
 def protect_remote(
@@ -183,34 +174,42 @@ def decrypt_local(df: DataFrame, columns: Sequence[str], key: bytes, context: st
     return df.select(*[dec(c).alias(c) if c in chosen else F.col(quote_name(c)) for c in df.columns])
 
 
-def verify_local_cipher(df: DataFrame, columns: str | Sequence[str], key: bytes, context: str) -> DataFrame:
-    """Per listed column: non-NULL cells, and how many decrypt back to their own text.
+def check_local_target(
+    source: DataFrame, target: DataFrame, key_column_name: str, columns: str | Sequence[str], key: bytes, context: str
+) -> DataFrame:
+    """Per protected column: whether a written target still gives back its source's values.
 
-    Each value is encrypted as ``protect_local`` would and decrypted again in
-    the same row, so a key, context or column-binding problem shows up as a
-    count below ``cells``. One scan, one aggregation; nothing leaves the JVM.
+    ``source_cells`` and ``target_cells`` count non-NULL cells, ``unreadable``
+    target cells that do not decrypt under ``key`` (another key, damage, a
+    cell moved from another column), and ``wrong`` those that decrypt to a
+    text which no source row with the same id has in that column.
     """
-    names = resolve_columns(df, columns)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    k = key_column(df.sparkSession, key)
+    names = resolve_columns(source, columns)
+    types = {f.name: f.dataType for f in source.schema.fields}
+    k = key_column(source.sparkSession, key)
 
-    def back(name: str) -> Column:
-        plain = text_of(F.col(quote_name(name)), types[name])
+    def opened(name: str) -> Column:
         aad = F.lit(f"{context}|{name}").cast("binary")
-        sealed = F.aes_encrypt(plain.cast("binary"), k, F.lit("GCM"), F.lit("DEFAULT"), F.lit("").cast("binary"), aad)
-        opened = F.aes_decrypt(sealed, k, F.lit("GCM"), F.lit("DEFAULT"), aad).cast("string")
-        return F.sum((opened == plain).cast("int"))
-
-    counts = df.agg(*[F.count(F.col(quote_name(n))).alias(f"c{i}") for i, n in enumerate(names)],
-                    *[back(n).alias(f"ok{i}") for i, n in enumerate(names)])
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(n).alias("column_name"),
-                F.col(f"c{i}").cast("bigint").alias("cells"),
-                F.coalesce(F.col(f"ok{i}"), F.lit(0)).cast("bigint").alias("round_trip_ok"),
-            )
-            for i, n in enumerate(names)
-        ]
+        cell = F.call_function("try_to_binary", F.col(quote_name(name)), F.lit("hex"))
+        return F.call_function("try_aes_decrypt", cell, k, F.lit("GCM"), F.lit("DEFAULT"), aad)
+
+    def long(df: DataFrame, value) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(quote_name(n)).isNotNull().alias("there"), value(n).alias("plain")) for n in names])
+        return df.select(F.col(quote_name(key_column_name)).cast("string").alias("id"), F.inline(cells)).where("there")
+
+    before = long(source, lambda n: text_of(F.col(quote_name(n)), types[n]).cast("binary"))
+    after = long(target, opened)
+    # Values meet by digest: equal cells are combined first, and no plain text is shuffled.
+    value = [F.col("column_name"), F.sha2(F.concat(F.col("id").cast("binary"), F.lit(b"|"), F.col("plain")), 256).alias("digest")]
+    both = (
+        before.groupBy(*value).agg(F.count("*").alias("s"), F.lit(0).alias("t"))
+        .union(after.groupBy(*value).agg(F.lit(0).alias("s"), F.count("*").alias("t")))
+        .groupBy("column_name", "digest").agg(F.sum("s").alias("s"), F.sum("t").alias("t"))
+    )
+    unreadable, wrong = F.col("digest").isNull(), F.col("digest").isNotNull() & (F.col("s") == 0)
+    found = both.groupBy("column_name").agg(
+        F.sum("s").alias("source_cells"), F.sum("t").alias("target_cells"),
+        F.sum(F.when(unreadable, F.col("t")).otherwise(0)).alias("unreadable"), F.sum(F.when(wrong, F.col("t")).otherwise(0)).alias("wrong"),
     )
-    return counts.select(F.inline(rows))
+    every = source.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return every.join(found, "column_name", "left").fillna(0)

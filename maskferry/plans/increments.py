@@ -56,7 +56,9 @@ def last_mark(spark: SparkSession, target: Target) -> datetime.datetime | None:
     """The most recent mark recorded for ``target``, or None before the first run."""
     try:
         row = spark.read.parquet(marks_path(target)).agg(F.max_by("next_mark", "recorded_at")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0] if row else None
 

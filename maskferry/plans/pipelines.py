@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from maskferry.functions.names import resolve
 from maskferry.functions.service import ServiceContext
 from maskferry.operators.columns import fill_blank, plain_then_sensitive, stringify
-from maskferry.operators.protect import MAX_BATCH_ROWS, protect_local, protect_remote, spread
+from maskferry.operators.protect import MAX_BATCH_ROWS, protect_local, protect_remote
 from maskferry.session import join_path
 from maskferry.sinks.text_table import (
     TargetMismatch,
@@ -132,7 +132,7 @@ def migrate_catalog(
     register: bool = True,
 ) -> DataFrame:
     """Catalog table -> protect -> append -> external table."""
-    return publish(spread(scan_catalog_table(spark, table)), sensitive, protect, target, register)
+    return publish(scan_catalog_table(spark, table), sensitive, protect, target, register)
 
 
 def migrate_jdbc(
@@ -147,7 +147,7 @@ def migrate_jdbc(
     register: bool = True,
 ) -> DataFrame:
     """JDBC table (read in parallel ranges) -> protect -> append -> external table."""
-    return publish(spread(scan_jdbc(spark, url, table, properties, partition)), sensitive, protect, target, register)
+    return publish(scan_jdbc(spark, url, table, properties, partition), sensitive, protect, target, register)
 
 
 def migrate_csv(
@@ -164,5 +164,5 @@ def migrate_csv(
     The text route: every column is text as written in the files, and NULLs
     become '' before protection, so empty cells are protected too.
     """
-    df = spread(scan_csv(spark, path, **options))
+    df = scan_csv(spark, path, sensitive, **options)
     return publish(fill_blank(df), sensitive, protect, target, register)

@@ -7,12 +7,12 @@ Each takes ``(spark, folder)`` and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskferry.functions.service import ServiceContext
 from maskferry.operators import align, columns, messages, profiling, protect
-from maskferry.plans.runs import PROFILE_CONTEXT, PROFILE_SENSITIVE, session_key, stand_in_service
+from maskferry.plans.runs import PROFILE_CONTEXT, PROFILE_SENSITIVE, caller_key, stand_in_service
 from maskferry.sources.tables import read_table
 
 
@@ -20,10 +20,6 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profiles")
 
 
-def _spread_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return protect.spread(read_table(spark, folder, name))
-
-
 def select_sensitive(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles' email and first name, listed as 'EMAIL_ADDRESS, first_name,'."""
     return columns.select_sensitive(_profiles(spark, folder), "EMAIL_ADDRESS, first_name,")
@@ -96,17 +92,22 @@ def encode_records(spark: SparkSession, folder: str) -> DataFrame:
     return messages.encode_records(_profiles(spark, folder), PROFILE_SENSITIVE, keep=["id"])
 
 
+def _batch_of(key: str, size: int) -> Column:
+    """The whole-number key divided by ``size``, rounded down, exact for all keys."""
+    return F.call_function("div", F.col(key) - F.pmod(F.col(key), F.lit(size)), F.lit(size))
+
+
 def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Service requests for profiles in batches of id // 10000."""
     df = _profiles(spark, folder)
-    batch = F.floor(F.col("id") / F.lit(10000)).cast("bigint")
+    batch = _batch_of("id", 10000)
     return messages.build_requests(df, PROFILE_SENSITIVE, PROFILE_CONTEXT, batch, [F.col("id")])
 
 
 def build_requests_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Service requests for customer names and balances in batches of c_custkey // 100."""
     df = read_table(spark, folder, "customer")
-    batch = F.floor(F.col("c_custkey") / F.lit(100)).cast("bigint")
+    batch = _batch_of("c_custkey", 100)
     context = ServiceContext(aid="5", tid="0", table="customer")
     return messages.build_requests(df, "c_name,c_acctbal", context, batch, [F.col("c_custkey")])
 
@@ -114,13 +115,13 @@ def build_requests_customer(spark: SparkSession, folder: str) -> DataFrame:
 def protect_remote(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles with the five sensitive columns replaced in place by service tokens."""
     return protect.protect_remote(
-        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, PROFILE_CONTEXT, stand_in_service()
+        read_table(spark, folder, "profiles"), PROFILE_SENSITIVE, PROFILE_CONTEXT, stand_in_service()
     )
 
 
 def protect_all_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every profiles column tokenized; no table name is set, so tablename is ''."""
-    df = _spread_table(spark, folder, "profiles")
+    df = read_table(spark, folder, "profiles")
     context = ServiceContext(aid="5", tid="0", table="")
     return protect.protect_remote(df, df.columns, context, stand_in_service())
 
@@ -129,35 +130,35 @@ def protect_lineitem_remote(spark: SparkSession, folder: str) -> DataFrame:
     """Lineitem with part key, supplier key and ship date tokenized."""
     context = ServiceContext(aid="9", tid="0", table="lineitem")
     return protect.protect_remote(
-        _spread_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", context, stand_in_service()
+        read_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", context, stand_in_service()
     )
 
 
 def protect_documents_text(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the full text tokenized."""
     context = ServiceContext(aid="3", tid="0", table="documents")
-    return protect.protect_remote(_spread_table(spark, folder, "documents"), "text", context, stand_in_service())
+    return protect.protect_remote(read_table(spark, folder, "documents"), "text", context, stand_in_service())
 
 
 def protect_events_props(spark: SparkSession, folder: str) -> DataFrame:
     """Events with user id and props tokenized."""
     context = ServiceContext(aid="3", tid="0", table="events")
     return protect.protect_remote(
-        _spread_table(spark, folder, "events"), "props,user_id", context, stand_in_service()
+        read_table(spark, folder, "events"), "props,user_id", context, stand_in_service()
     )
 
 
 def protect_local(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles with the five sensitive columns AES-GCM encrypted in place (run-scoped key)."""
     return protect.protect_local(
-        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, session_key(spark), "5|0|individual_profile"
+        read_table(spark, folder, "profiles"), PROFILE_SENSITIVE, caller_key(spark, folder), "5|0|individual_profile"
     )
 
 
 def protect_lineitem_local(spark: SparkSession, folder: str) -> DataFrame:
     """Lineitem with part key, supplier key and ship date AES-GCM encrypted (run-scoped key)."""
     return protect.protect_local(
-        _spread_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", session_key(spark), "9|0|lineitem"
+        read_table(spark, folder, "lineitem"), "l_partkey,l_suppkey,l_shipdate", caller_key(spark, folder), "9|0|lineitem"
     )
 
 
@@ -295,11 +296,6 @@ LATEST_PROFILE_PER_ID_SQL = (
 )
 
 
-def verify_local_cipher(spark: SparkSession, folder: str) -> DataFrame:
-    """Encrypt the five sensitive profile columns with a run key and count the cells that decrypt back."""
-    return protect.verify_local_cipher(
-        _spread_table(spark, folder, "profiles"), PROFILE_SENSITIVE, session_key(spark), "5|0|individual_profile"
-    )
 
 
 VERIFY_LOCAL_CIPHER_SQL = " UNION ALL ".join(

@@ -10,14 +10,14 @@ that finds one fails its target check instead.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from maskferry.functions.service import DigestService, ServiceContext
 from maskferry.plans.pipelines import Target
 from maskferry.session import fresh_dir, join_path, shared_dir
 from maskferry.sinks.text_table import describe_table
+from maskferry.sources.tables import read_table
 
 # The profile table's sensitive columns and the service context of its runs.
 PROFILE_SENSITIVE = "first_name,last_name,gender,birthday,email_address"
@@ -49,22 +49,13 @@ def run_target(spark: SparkSession, database: str, table: str, job: str) -> Targ
     return Target(root=fresh_dir(spark, job), database=database, table=table)
 
 
-KEY_FILE_CONF = "spark.maskferry.cipher.keyfile"
-
-
-def session_key(spark: SparkSession) -> bytes:
-    """The AES key for a ready-made local-cipher job.
+def caller_key(spark: SparkSession, folder: str, name: str = "current") -> bytes:
+    """The 32-byte AES key of that name in the table ``cipher_keys``; the local-cipher jobs never make up one.
 
-    If the session names a key file (``spark.maskferry.cipher.keyfile``: a
-    file holding the 16, 24 or 32 raw key bytes, on storage the cluster can
-    read), that key is used; otherwise a random 32-byte key that exists only
-    for the run's lifetime. The key never appears in plans or messages.
+    The key never appears in plans or messages.
     """
-    path = spark.conf.get(KEY_FILE_CONF, None)
-    if not path:
-        return os.urandom(32)
-    row = spark.read.format("binaryFile").load(path).select("content").first()
-    key = bytes(row.content) if row is not None else b""
-    if len(key) not in (16, 24, 32):
-        raise ValueError(f"key file {path} must hold 16, 24 or 32 bytes")
+    rows = read_table(spark, folder, "cipher_keys").where(F.col("key_name") == name).select("key_hex").take(2)
+    key = bytes.fromhex(rows[0].key_hex or "") if len(rows) == 1 else b""
+    if len(key) != 32:
+        raise ValueError(f"cipher_keys must hold one 32-byte key named {name!r}")
     return key

@@ -21,9 +21,11 @@ write parallelism.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\u0000\u0001null\u0001\u0000"
@@ -68,6 +70,8 @@ def append_csv(df: DataFrame, path: str) -> None:
     bad = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.StringType)]
     if bad:
         raise TypeError(f"append_csv writes string columns only; stringify first: {bad}")
+    if len(df.columns) == 1:  # a lone NULL would be an empty line, which readers skip
+        df = df.select(F.coalesce(F.col(_ident(df.columns[0])), F.lit(NULL_MARKER)).alias(df.columns[0]))
     df.write.mode("append").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
@@ -138,16 +142,13 @@ def describe_table(spark: SparkSession, table: str) -> dict | None:
     }
 
 
-def _same_location(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p[:-1] if p.endswith("/") else p
-        if p.startswith("file:///"):
-            p = p[len("file://") :]
-        elif p.startswith("file:/"):
-            p = p[len("file:") :]
-        return p
+def same_location(a: str, b: str) -> bool:
+    """Whether two paths name one place: a trailing slash and the ways to write a local path do not matter."""
 
-    return norm(a) == norm(b)
+    def whole(path: str) -> str:
+        return re.sub(r"^file:/+", "/", path).rstrip("/")
+
+    return whole(a) == whole(b)
 
 
 def target_status(existing: dict | None, columns: Sequence[str], location: str, format: str = "csv") -> str:
@@ -158,6 +159,6 @@ def target_status(existing: dict | None, columns: Sequence[str], location: str,
         return "columns_differ"
     if existing["provider"].lower() != format.lower():
         return "format_differs"
-    if not _same_location(existing["location"], location):
+    if not same_location(existing["location"], location):
         return "location_differs"
     return "ok"

@@ -9,10 +9,13 @@ quoted ``""`` as the empty string.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from maskferry.functions.names import resolve
 from maskferry.sinks.text_table import NULL_MARKER
@@ -32,21 +35,46 @@ CSV_FILE_OPTIONS = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Headered CSV files under ``path``, all columns strings named as in the header.
+def csv_headers(spark: SparkSession, path: str, **options: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header: column names as written, without padding and byte-order mark."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at")
+    )
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        names = next(csv.reader([row.header.lstrip("\ufeff")], delimiter=options.get("sep", ",")), [])
+        found.setdefault(tuple(n.strip() for n in names), []).append(row.file)
+    return found
 
-    ``options`` override the defaults above (for example ``sep`` or ``encoding``).
+
+def scan_csv(spark: SparkSession, path: str, required: Sequence[str] | str = (), **options: str) -> DataFrame:
+    """Headered CSV files under ``path``, all columns strings, each file read by its own header.
+
+    Files may name their columns in any order and case; names are those of
+    the first file that has the column, and a column that a file lacks is
+    NULL there. If a file lacks one of the ``required`` columns, nothing is
+    read. ``options`` override the defaults above (for example ``sep``).
     """
-    return spark.read.options(**{**CSV_FILE_OPTIONS, **options}).csv(path)
+    names: dict[str, str] = {}
+    frames = []
+    for header, files in csv_headers(spark, path, **options).items():
+        if len({n.lower() for n in header}) < len(header):
+            raise ValueError(f"a column is named twice in the header of {files[0]}")
+        if required:
+            resolve(required, header)
+        own = [names.setdefault(n.lower(), n) for n in header]
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in own])
+        frames.append(spark.read.schema(schema).options(**{**CSV_FILE_OPTIONS, **options}).csv(files))
+    if not frames:
+        return spark.read.options(**{**CSV_FILE_OPTIONS, **options}).csv(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def scan_csv_columns(spark: SparkSession, path: str, columns: str | Sequence[str], **options: str) -> DataFrame:
-    """Only the listed columns, found in the header ignoring case and padding, in list order.
+    """Only the listed columns, found in each file's header ignoring case and padding, in list order.
 
-    The header is read from the files' first lines (schema only); an unknown
-    name raises before any row is read. The projection reaches the reader.
+    Headers are read first; a name that a file lacks raises before any row is
+    read. The projection reaches the reader.
     """
-    df = scan_csv(spark, path, **options)
-    header = [c.lstrip("\ufeff").strip() for c in df.columns]
-    names = resolve(columns, header)
-    return df.select(*[F.col("`" + df.columns[header.index(n)].replace("`", "``") + "`").alias(n) for n in names])
+    df = scan_csv(spark, path, columns, **options)
+    return df.select(*[F.col("`" + n.replace("`", "``") + "`") for n in resolve(columns, df.columns)])

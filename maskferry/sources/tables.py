@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from maskferry.session import join_path
+from maskferry.sinks.text_table import same_location
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,8 +40,7 @@ def register_parquet_table(spark: SparkSession, table: str, path: str, repoint:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {q(database)}")
     if spark.catalog.tableExists(full):
         info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
-        here = (info.get("Location") or "").rstrip("/")
-        if here.endswith(path.rstrip("/").split(":", 1)[-1]):
+        if same_location(info.get("Location") or "", path):
             return
         props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
         if not (repoint and props.get(REGISTERED_MARK) == "true"):

@@ -27,7 +27,7 @@ from maskferry.functions.names import resolve
 from maskferry.operators import service_log
 from maskferry.operators.columns import plain_then_sensitive
 from maskferry.plans.exports import export_output_columns, protect_exports
-from maskferry.plans.pipelines import Protector, Target, protected_output
+from maskferry.plans.pipelines import check_target, protected_output, Protector, Target
 from maskferry.session import join_path
 from maskferry.sinks.text_table import (
     CSV_WRITE_OPTIONS,
@@ -38,6 +38,11 @@ from maskferry.sinks.text_table import (
 from maskferry.sources.csv_lines import EXPORT_COLUMNS
 
 
+def _pace(files_per_batch: int | None) -> dict[str, int]:
+    """Reader options for at most so many files per micro-batch; all that are there, if None."""
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -52,18 +57,22 @@ def stream_migrate(
     protect: Protector,
     target: Target,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     register: bool = True,
 ) -> DataFrame:
     """Protect and append parquet extracts arriving under ``source`` (a folder or glob).
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch. The
+    Files are taken oldest first, at most ``files_per_batch`` per micro-batch
+    if that is given. An existing target table that differs from what the
+    stream would create raises before anything is written. The
     external table is registered once, on the first run. Returns the target
     as read back.
     """
     names = resolve(sensitive, schema.fieldNames())
     order = plain_then_sensitive(spark.createDataFrame([], schema), names)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    if register:
+        check_target(spark, target, order)
+    stream = spark.readStream.schema(schema).options(**_pace(files_per_batch)).parquet(source)
     out = protected_output(stream, names, protect)
     query = (
         out.writeStream.format("csv")
@@ -128,7 +137,7 @@ def stream_ingest_exports(
     protect: Protector,
     target: Target,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Protect and append each new CSV export file under ``landing`` exactly once.
 
@@ -143,7 +152,7 @@ def stream_ingest_exports(
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_pace(files_per_batch))
         .load(landing)
         .select(F.col("value"), F.col("_metadata.file_path").alias("path"))
     )
@@ -177,7 +186,7 @@ def stream_validate_responses(
     schema: T.StructType,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Validate replies arriving as parquet files under ``responses``, each response_id once.
 
@@ -188,7 +197,7 @@ def stream_validate_responses(
     (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
     ``requests`` is a static lookup. Verdicts go to parquet under ``output``.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(responses)
+    stream = spark.readStream.schema(schema).options(**_pace(files_per_batch)).parquet(responses)
     verdicts = service_log.validate_responses(requests, stream)
     query = (
         verdicts.writeStream.format("parquet")

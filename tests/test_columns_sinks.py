@@ -100,3 +100,19 @@ def test_double_text_is_shortest(spark):
         mantissa = text.split("E")[0].lstrip("-").replace(".", "").strip("0")
         assert float(text) == v
         assert len(mantissa) <= len(repr(abs(v)).split("e")[0].replace(".", "").strip("0"))
+
+
+def test_null_rows_of_one_column_survive(spark, tmp_path):
+    from maskferry.sinks.text_table import append_csv, read_csv_folder
+
+    df = spark.createDataFrame([("a",), (None,), ("",), (None,)], "v string")
+    append_csv(df, str(tmp_path / "one"))
+    back = [r.v for r in read_csv_folder(spark, str(tmp_path / "one"), ["v"]).collect()]
+    assert sorted(back, key=str) == sorted(["a", None, "", None], key=str)
+
+
+def test_locations_are_compared_whole():
+    from maskferry.sinks.text_table import same_location
+
+    assert same_location("file:/data/p.parquet/", "/data/p.parquet") and same_location("file:///a", "/a")
+    assert not same_location("file:/z/data/p.parquet", "/data/p.parquet")

@@ -51,3 +51,20 @@ def test_text_route_migration(spark, csv_dir, tmp_path):
     assert rows["4"].first_name == digest_token("7", "0", "profile_export", "first_name", "")
     assert rows["2"].gender == "" and rows["1"].first_name == digest_token("7", "0", "profile_export", "first_name", "Zoë")
     assert collections.Counter(len(r) for r in rows.values()) == {8: 4}
+
+
+def test_files_with_other_column_orders_leak_nothing(spark, tmp_path):
+    # made-up exports for the test: the same columns in two orders, one of them missing in a third file
+    path = tmp_path / "mixed"
+    path.mkdir()
+    (path / "a.csv").write_text("id,city,email_address\n1,Oslo,first@example.com\n")
+    (path / "b.csv").write_text('"ID",Email_Address,city\n2,second@example.com,Paris\n')
+    service = remote(ServiceContext("5", "0", "t"), DigestService())
+    out = migrate_csv(spark, str(path), "email_address", service, Target(str(tmp_path / "lake"), "d", "mixed"))
+    assert sorted((r.id, r.city) for r in out.collect()) == [("1", "Oslo"), ("2", "Paris")]
+    assert "@" not in "".join(str(tuple(r)) for r in out.collect())
+    assert sorted(map(tuple, scan_csv_columns(spark, str(path), "email_address").collect())) == [("first@example.com",), ("second@example.com",)]
+    (path / "c.csv").write_text("id,city\n3,Rome\n")
+    with pytest.raises(ColumnListError):
+        migrate_csv(spark, str(path), "email_address", service, Target(str(tmp_path / "lake2"), "d", "mixed"))
+    assert not (tmp_path / "lake2").exists()

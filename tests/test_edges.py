@@ -39,7 +39,8 @@ def test_numbering_and_zip_of_empty(spark):
 
 def test_profiles_of_empty(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    assert column_quality_profile(empty).count() == 0
+    found = {tuple(r) for r in column_quality_profile(empty).collect()}
+    assert found == {("id", 0, 0, None, 0, None), ("name", 0, 0, 0, 0, None), ("born", 0, 0, None, 0, None)}
     assert top_frequent_values(empty, "name").count() == 0
     assert newest_per_key(empty, "id", ["born"]).count() == 0
 

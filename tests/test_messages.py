@@ -112,3 +112,10 @@ def test_messages_match_sql(spark, sf001):
 
     for job in ["encode_records", "build_requests", "build_requests_customer"]:
         assert_same(getattr(profile_jobs, job)(spark, sf001), sf001, getattr(profile_jobs, job.upper() + "_SQL"))
+
+
+def test_batches_of_large_and_negative_ids(spark):
+    from maskferry.plans.profile_jobs import _batch_of
+
+    df = spark.createDataFrame([(9007199254749999,), (-1,), (20000,)], "id long")
+    assert [r[0] for r in df.select(_batch_of("id", 10000)).collect()] == [900719925474, -1, 2]

@@ -25,20 +25,13 @@ def test_jobs_match_sql(spark, sf001, job):
     assert_same(getattr(migration_jobs, job)(spark, sf001), sf001, getattr(migration_jobs, job.upper() + "_SQL"))
 
 
-def test_migration_plan_is_one_scan_without_shuffle(spark, sf001, tmp_path):
-    from maskferry.operators.protect import spread
+def test_migration_plan_is_one_scan_without_shuffle(spark, sf001):
     from maskferry.plans.pipelines import protected_output
 
-    slots = spark.sparkContext.defaultParallelism
-    spark.read.parquet(f"{sf001}/profiles.parquet").repartition(slots * 2).write.parquet(str(tmp_path / "many"))
-    for path, exchanges in [(str(tmp_path / "many"), 0), (f"{sf001}/profiles.parquet", 1)]:
-        df = spread(spark.read.parquet(path))
-        out = protected_output(df, ["first_name", "email_address"], remote(CTX, DigestService()))
-        plan = out._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("FileScan parquet") == 1
-        assert plan.count("ArrowEvalPython") == 1
-        # a source with fewer splits than task slots is spread round-robin first
-        assert plan.count("Exchange") == exchanges
+    df = spark.read.parquet(f"{sf001}/profiles.parquet")
+    out = protected_output(df, ["first_name", "email_address"], remote(CTX, DigestService()))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan parquet"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
 
 
 def test_unknown_name_fails_before_writing(spark, sf001, tmp_path):

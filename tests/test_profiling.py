@@ -54,5 +54,3 @@ def test_hot_value_counts(spark):
     df = spark.createDataFrame([("hot",)] * 400 + [("x",), ("y",), (None,)], "v string").repartition(7)
     got = {r.value: r.rows for r in profiling.top_frequent_values(df, "v", 2).collect()}
     assert got == {"hot": 400, "x": 1}
-    counts = collections.Counter(r.key for r in profiling.count_by(df, F.col("v"), "n").collect())
-    assert set(counts) == {"hot", "x", "y"}

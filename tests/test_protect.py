@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from maskferry.functions.service import DigestService, ServiceContext
 from maskferry.operators.protect import decrypt_local, protect_local, protect_remote
-from maskferry.plans import profile_jobs
+from maskferry.plans import migration_jobs, profile_jobs
 from tests.compare import assert_same
 
 SENSITIVE = "first_name,last_name,gender,birthday,email_address"
@@ -101,7 +101,7 @@ def test_local_cipher_is_randomized_and_bound_to_column(spark):
 
 
 def test_verify_local_cipher(spark, sf001):
-    assert_same(profile_jobs.verify_local_cipher(spark, sf001), sf001, profile_jobs.VERIFY_LOCAL_CIPHER_SQL)
+    assert_same(migration_jobs.verify_local_cipher(spark, sf001), sf001, profile_jobs.VERIFY_LOCAL_CIPHER_SQL)
     from maskferry.operators.protect import verify_local_cipher
 
     df = spark.createDataFrame([("a", None), ("", "b")], "x string, y string")
@@ -121,17 +121,24 @@ def test_request_size_limit(spark):
     assert whole == limited
 
 
-def test_local_cipher_job_uses_callers_key_file(spark, sf001, tmp_path):
-    from maskferry.plans.runs import KEY_FILE_CONF
-
-    key = bytes(range(100, 132))
-    # made-up key for the test
-    (tmp_path / "k.bin").write_bytes(key)
-    spark.conf.set(KEY_FILE_CONF, str(tmp_path / "k.bin"))
-    try:
-        enc = profile_jobs.protect_local(spark, sf001)
-        dec = decrypt_local(enc, SENSITIVE.split(","), key, "5|0|individual_profile")
-        want = profile_jobs.columns.stringify(spark.read.parquet(f"{sf001}/profiles.parquet"), SENSITIVE.split(","))
-        assert collections.Counter(map(tuple, dec.collect())) == collections.Counter(map(tuple, want.collect()))
-    finally:
-        spark.conf.unset(KEY_FILE_CONF)
+def test_local_cipher_job_uses_the_callers_key(spark, sf001):
+    from maskferry.plans.runs import caller_key
+
+    enc = profile_jobs.protect_local(spark, sf001)
+    dec = decrypt_local(enc, SENSITIVE.split(","), caller_key(spark, sf001), "5|0|individual_profile")
+    want = profile_jobs.columns.stringify(spark.read.parquet(f"{sf001}/profiles.parquet"), SENSITIVE.split(","))
+    assert collections.Counter(map(tuple, dec.collect())) == collections.Counter(map(tuple, want.collect()))
+
+
+def test_damaged_and_moved_cells_are_found(spark):
+    from maskferry.operators.protect import check_local_target, protect_local
+
+    # made-up rows and key for the test
+    df = spark.createDataFrame([(1, "ann", "x"), (2, "bob", None), (3, "", "z")], "id long, name string, code string")
+    key = bytes(range(32))
+    rows = [list(r) for r in protect_local(df, "name,code", key, "ctx").orderBy("id").collect()]
+    rows[0][1] = rows[0][1][:-1] + ("0" if rows[0][1][-1] != "0" else "1")  # damaged
+    rows[2][2] = rows[0][2]  # another person's value
+    target = spark.createDataFrame(rows, "id long, name string, code string")
+    found = {r.column_name: tuple(r)[1:] for r in check_local_target(df, target, "id", "name,code", key, "ctx").collect()}
+    assert found == {"name": (3, 3, 1, 0), "code": (2, 2, 0, 1)}
