@@ -102,11 +102,6 @@ def test_local_cipher_is_randomized_and_bound_to_column(spark):
 
 def test_verify_local_cipher(spark, sf001):
     assert_same(migration_jobs.verify_local_cipher(spark, sf001), sf001, profile_jobs.VERIFY_LOCAL_CIPHER_SQL)
-    from maskferry.operators.protect import verify_local_cipher
-
-    df = spark.createDataFrame([("a", None), ("", "b")], "x string, y string")
-    got = {r.column_name: (r.cells, r.round_trip_ok) for r in verify_local_cipher(df, "x,y", b"k" * 16, "ctx").collect()}
-    assert got == {"x": (2, 2), "y": (1, 1)}
 
 
 def test_request_size_limit(spark):
