@@ -205,10 +205,10 @@ class Encoder:
                 at = special.end()
 
 
-def decode(vocabulary: Vocabulary, ids: bytes) -> Iterator[str]:
-    """Text of packed token ids, stretch by stretch. Bytes that are no UTF-8 become U+FFFD."""
+def decode(tokens: dict[int, bytes], ids: bytes) -> Iterator[str]:
+    """Text of packed token ids, stretch by stretch, from the bytes of each token. Bytes that are no UTF-8 become U+FFFD."""
     state = codecs.getincrementaldecoder("utf-8")("replace")
-    token = vocabulary.bytes.__getitem__
+    token = tokens.__getitem__
     for at in range(0, len(ids), 4 * STRETCH):
         yield state.decode(b"".join(map(token, memoryview(ids[at : at + 4 * STRETCH]).cast("I"))))
     yield state.decode(b"", final=True)
@@ -232,14 +232,12 @@ def encoded(text: Column, source) -> Column:
     return compute(text)
 
 
-def decoded(ids: Column, source) -> Column:
-    """Text of a column of packed token ids."""
+def decoded(ids: Column, tokens) -> Column:
+    """Text of a column of packed token ids. ``tokens``: a broadcast of the bytes of each token, all that decoding needs."""
 
     @F.pandas_udf("string")
-    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = Vocabulary(source.value)
-        for packed in batches:
-            yield pd.Series(["".join(decode(vocabulary, p or b"")) for p in packed], dtype=object)
+    def compute(packed: pd.Series) -> pd.Series:
+        return pd.Series(["".join(decode(tokens.value, p or b"")) for p in packed], dtype=object)
 
     return compute(ids)
 
@@ -258,4 +256,6 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
 def decode_tokens(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text of the packed token ids in column ``ids``, special tokens included."""
-    return docs.withColumn(text, decoded(F.col(ids), load_vocabulary(docs.sparkSession, tokenizer)))
+    with open(tokenizer, encoding="utf-8") as f:
+        tokens = Vocabulary(f.read()).bytes
+    return docs.withColumn(text, decoded(F.col(ids), docs.sparkSession.sparkContext.broadcast(tokens)))
