@@ -90,6 +90,21 @@ def zip_by_rank(
     )
 
 
+def row_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows are not the same in both tables: how many are ``missing`` from the target, how many ``surplus``.
+
+    Whole rows are compared, repeats counted and NULL equal to NULL. They meet
+    as digests, combined before the shuffle, so long texts stay in place.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(quote_name(c)) for c in source.columns])), 256).alias("digest")
+
+    def counted(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(F.col(quote_name(key)).alias(key), digest, F.lit(sign).alias("n"))
+
+    rows = counted(source, 1).union(counted(target, -1)).groupBy(key, "digest").agg(F.sum("n").alias("n")).where("n <> 0")
+    return rows.groupBy(key).agg(F.sum(F.greatest("n", F.lit(0))).alias("missing"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("surplus"))
+
+
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column | str] | Column | str | None = None) -> DataFrame:
     """The first ``n`` rows (by ``order_by`` if given: a top-n, not a full sort)."""
     if order_by is None:

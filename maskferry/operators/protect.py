@@ -129,8 +129,8 @@ def protect_remote(
 
 def key_column(spark: SparkSession, key: bytes) -> Column:
     """The AES key as a scalar subquery, so plans show no key literal."""
-    if len(key) not in (16, 24, 32):
-        raise ValueError("AES key must be 16, 24 or 32 bytes")
+    if len(key) != 32:
+        raise ValueError("the AES key must have 32 bytes")
     holder = spark.createDataFrame([(bytearray(key),)], T.StructType([T.StructField("k", T.BinaryType(), False)]))
     return holder.scalar()
 
@@ -174,6 +174,22 @@ def decrypt_local(df: DataFrame, columns: Sequence[str], key: bytes, context: st
     return df.select(*[dec(c).alias(c) if c in chosen else F.col(quote_name(c)) for c in df.columns])
 
 
+def rotate_local(df: DataFrame, columns: Sequence[str], old_key: bytes, new_key: bytes, context: str) -> DataFrame:
+    """The listed cells, written by ``protect_local`` under ``old_key``, encrypted under ``new_key`` instead.
+
+    Plain values exist only inside the expression that encrypts them again. A
+    cell that does not decrypt fails the job.
+    """
+    old, new, chosen = key_column(df.sparkSession, old_key), key_column(df.sparkSession, new_key), set(columns)
+
+    def again(name: str) -> Column:
+        aad = F.lit(f"{context}|{name}").cast("binary")
+        plain = F.aes_decrypt(F.to_binary(F.col(quote_name(name)), F.lit("hex")), old, F.lit("GCM"), F.lit("DEFAULT"), aad)
+        return F.lower(F.hex(F.aes_encrypt(plain, new, F.lit("GCM"), F.lit("DEFAULT"), F.lit("").cast("binary"), aad)))
+
+    return df.select(*[again(c).alias(c) if c in chosen else F.col(quote_name(c)) for c in df.columns])
+
+
 def check_local_target(
     source: DataFrame, target: DataFrame, key_column_name: str, columns: str | Sequence[str], key: bytes, context: str
 ) -> DataFrame:

@@ -77,6 +77,16 @@ def match_profiles_by_token(spark: SparkSession, folder: str) -> DataFrame:
     return tokens(profiles, "profile_rows").join(tokens(exports, "export_records"), "email_token")
 
 
+def export_records_per_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """For every profile id the number of good export records with that id, 0 if there are none.
+
+    Ids compare as numbers; both sides are reduced to one row per id before they meet.
+    """
+    found = csv_lines.parse_csv_exports(_lines(spark, folder), ["id"])
+    counts = found.groupBy(csv_lines.whole_number(F.col("id"), "bigint").alias("id")).agg(F.count("*").alias("export_records"))
+    return read_table(spark, folder, "profiles").select("id").distinct().join(counts, "id", "left").fillna(0, ["export_records"])
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the jobs above return, used by the test suite.
 
@@ -185,6 +195,12 @@ MIGRATE_CSV_FILE_SQL = (
 )
 STREAM_INGEST_CSV_EXPORTS_SQL = MIGRATE_CSV_FILE_SQL
 
+EXPORT_RECORDS_PER_PROFILE_SQL = f"""
+WITH e AS (
+  SELECT TRY_CAST(id AS BIGINT) AS id, count(*) AS n FROM ({PARSE_CSV_EXPORTS_SQL}) WHERE regexp_full_match(id, '-?[0-9]+') GROUP BY 1
+)
+SELECT p.id, coalesce(e.n, 0) AS export_records FROM (SELECT DISTINCT id FROM profiles) p LEFT JOIN e ON e.id = p.id"""
+
 MATCH_PROFILES_BY_TOKEN_SQL = f"""
 WITH p AS (
   SELECT sha256('5|0|individual_profile|email_address|' || email_address) AS email_token, count(*) AS profile_rows

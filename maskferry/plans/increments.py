@@ -3,8 +3,9 @@
 ``migrate_increment`` publishes only rows whose mark column is strictly
 after the previous mark; the filter reaches the parquet scan, so row groups
 wholly at or before the mark are skipped. The next mark -- the largest
-value published -- is computed from the written output (not a second scan
-of the source) and appended to a small marks table next to the target.
+value published -- is observed while the rows are written, so neither the
+source nor the target is read for it, and appended to a small marks table
+next to the target.
 
 ``merge_into_current`` keeps one protected row per key in a table bucketed
 by the key: the load is reduced to its newest version per key (combined
@@ -23,12 +24,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maskferry.functions.names import resolve
-from maskferry.operators.columns import plain_then_sensitive
+from maskferry.operators.columns import plain_then_sensitive, stringify
 from maskferry.plans.pipelines import Protector, Target, protected_output, publish
 from maskferry.session import join_path
 from maskferry.sinks.text_table import describe_table
@@ -74,14 +75,16 @@ def migrate_increment(
     """Publish rows with ``mark_column > mark`` (all rows if ``mark`` is None); record the next mark.
 
     Returns the target as read back (this run's rows, after those of earlier
-    runs into the same target) and the next mark: the largest value published
-    so far, or the previous mark if nothing was.
+    runs into the same target) and the next mark: the largest value of this
+    run, or the previous mark if nothing was published.
     """
     spark = df.sparkSession
     selected = df if mark is None else df.where(F.col(mark_column) > ntz_literal(mark))
-    published = publish(selected, sensitive, protect, target)
-    got = published.agg(F.max(F.col(mark_column).cast("timestamp_ntz"))).first()[0]
-    next_mark = got if got is not None else mark
+    seen = Observation()
+    latest = F.max(F.col(mark_column).cast("timestamp_ntz")).cast("string").alias("latest")
+    published = publish(selected.observe(seen, latest), sensitive, protect, target)
+    got = seen.get.get("latest")
+    next_mark = datetime.datetime.fromisoformat(got) if got is not None else mark
     record = spark.createDataFrame(
         [(target.name, mark, next_mark, datetime.datetime.now(datetime.UTC).replace(tzinfo=None))], _MARKS
     )
@@ -89,6 +92,19 @@ def migrate_increment(
     return published, next_mark
 
 
+def with_valid_to(df: DataFrame, key: str, since: str) -> DataFrame:
+    """The distinct rows of ``df`` with ``valid_to``: the next later ``since`` among the rows of the same ``key``.
+
+    NULL comes before any time. Rows are spread by (key, since), so a key with
+    very many versions is no hot spot; only its distinct times are sorted together.
+    """
+    version = F.struct(F.col(key), F.col(since))  # unlike columns, structs holding NULL are equal to each other
+    rows = df.withColumn("version", version).repartition("version").distinct()
+    times = df.select(key, since).distinct()
+    following = F.lead(since).over(Window.partitionBy(key).orderBy(F.col(since).asc_nulls_first()))
+    return rows.join(times.select(version.alias("version"), following.alias("valid_to")), "version").drop("version")
+
+
 def merge_into_current(
     spark: SparkSession,
     load: DataFrame,
@@ -123,8 +139,12 @@ def merge_into_current(
             *[F.col(prefix + c).alias(c) for c in list(newest_by) + rest],
         )
 
-    incoming = protected_output(load, names, protect)
-    newest = incoming.groupBy(key).agg(F.max(rank()).alias("v"))
+    def unpacked(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(key) if c == key else F.col("v").getField(c).alias(c) for c in order])
+
+    # Only the newest version of each key is sent to be protected.
+    latest = unpacked(stringify(load).groupBy(key).agg(F.max(rank()).alias("v")))
+    newest = protected_output(latest, names, protect).select(key, rank().alias("v"))
     existing = describe_table(spark, target.name)
     if existing is None:
         best = newest
@@ -140,7 +160,7 @@ def merge_into_current(
             .alias("v"),
         )
         count = None
-    current = best.select(*[F.col(key) if c == key else F.col("v").getField(c).alias(c) for c in order])
+    current = unpacked(best)
     snapshot = join_path(target.path, f"v-{uuid.uuid4().hex[:12]}")
     _write_snapshot(spark, current, key, target, snapshot, count)
     return spark.table(f"`{target.database}`.`{target.table}`")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from maskferry.functions.names import resolve
 from maskferry.functions.service import ServiceContext
 from maskferry.operators.columns import fill_blank, plain_then_sensitive, stringify
-from maskferry.operators.protect import MAX_BATCH_ROWS, protect_local, protect_remote
+from maskferry.operators.protect import MAX_BATCH_ROWS, protect_local, protect_remote, rotate_local
 from maskferry.session import join_path
 from maskferry.sinks.text_table import (
     TargetMismatch,
@@ -123,6 +123,19 @@ def publish(
     return read_csv_folder(spark, target.path, order)
 
 
+def rotate_target(written: DataFrame, sensitive: str | Sequence[str], old_key: bytes, new_key: bytes, context: str, target: Target) -> DataFrame:
+    """Write a locally encrypted table again under ``new_key`` to the new table ``target``; return that as read back.
+
+    The old table stays whole: withdraw it, and its key, once this has returned.
+    """
+    spark, names = written.sparkSession, resolve(sensitive, written.columns)
+    if check_target(spark, target, written.columns) != "new":
+        raise TargetMismatch("exists", f"{target.name} exists; nothing written")
+    append_csv(rotate_local(written, names, old_key, new_key, context), target.path)
+    register_external_table(spark, target.name, target.path, written.columns)
+    return spark.table(target.name)
+
+
 def migrate_catalog(
     spark: SparkSession,
     table: str,

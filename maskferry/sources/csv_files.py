@@ -13,7 +13,7 @@ import csv
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,23 @@ CSV_FILE_OPTIONS = {
 }
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files under ``path``: file_name (its full path), line_no from 1, line (without its line feed).
+
+    Large files are read in several splits. A line's number is its place in
+    its split plus the lines of the splits before, counted in a first, narrow
+    pass; the text itself is not shuffled.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"), place.alias("place"), F.col("value").alias("line")
+    )
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    splits = splits.select("file_name", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return rows.join(splits, ["file_name", "split"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def csv_headers(spark: SparkSession, path: str, **options: str) -> dict[tuple[str, ...], list[str]]:
     """The files under ``path`` by their header: column names as written, without padding and byte-order mark."""
     lines = spark.read.text(path).select(

@@ -62,17 +62,15 @@ def parse_exports(rows):
         i = 1
         while i < len(ls):
             start, buf, j = ls[i][0], [ls[i][1]], i
-            par = ls[i][1].count('"') % 2
-            while par == 1 and j + 1 < len(ls):
+            while _split("\n".join(buf)) is None and j + 1 < len(ls):
                 j += 1
                 buf.append(ls[j][1])
-                par = (par + ls[j][1].count('"')) % 2
             raw, last, i = "\n".join(buf), ls[j][0], j + 1
             if len(buf) == 1 and buf[0] in ("", "\r"):
                 cnt["blank"] += 1
                 continue
             text = raw[:-1] if raw.endswith("\r") else raw
-            sp = None if par == 1 else _split(text)
+            sp = _split(text)
             if sp is None:
                 bad.append((f, start, last, "unclosed_quote", raw))
                 cnt["bad"] += 1

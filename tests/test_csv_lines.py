@@ -62,6 +62,24 @@ def test_records_across_chunks(spark, monkeypatch, chunk):
     assert reasons == [(9, 9, "field_count"), (10, 10, "field_count"), (11, 12, "unclosed_quote")]
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 1 << 16])
+def test_quotes_inside_fields_and_quoted_headers(spark, monkeypatch, chunk):
+    # made-up lines for the test: inch marks, a quoted header, text after a closing quote, a quote that never closes
+    lines = ['"id","city",notes', '1,5" pipe,ok', '2,"a ""b""",3" x 4"', '3,"two', 'lines" tail,5"', '4,"",""""', '5,x,"open', '6,y,z', '7,w,v']
+    rows = [("f.csv", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    monkeypatch.setattr(csv_lines, "CHUNK_LINES", chunk)
+    got = {r.record_line: (r.id, r.city, r.notes) for r in csv_lines.parse_csv_exports(df).collect()}
+    assert got == {2: ("1", '5" pipe', "ok"), 3: ("2", 'a "b"', '3" x 4"'), 4: ("3", "two\nlines tail", '5"'), 6: ("4", "", '"')}
+    bad = [(r.first_line, r.last_line, r.reason, r.raw) for r in csv_lines.quarantine_bad_csv_records(df).collect()]
+    assert bad == [(7, 9, "unclosed_quote", "\n".join(lines[6:]))]
+
+
+def test_text_after_an_unclosed_quote_is_not_joined(spark):
+    df = spark.createDataFrame([("f", 1, "id,city"), ("f", 2, '1,"never'), ("f", 3, "2,x")], "file_name string, line_no bigint, line string")
+    assert [tuple(r) for r in csv_lines.classify_records(df).where("kind = 'bad'").select("first_line", "last_line", "n_lines", "raw").collect()] == [(2, 3, 2, "")]
+
+
 def test_header_mapping(spark):
     df, _ = _made_up_file(spark)
     row = csv_lines.csv_header_mapping(df).first()
