@@ -29,7 +29,7 @@ RUNS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Characters taken from a text at a time; the cut falls before the next space between two letters.
 STRETCH = 1 << 18
 # Encoded words, and checked pairs of tokens, that a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 # Bytes up to which words are remembered.
 SHORT = 64
 # Bytes of a piece after which finished tokens are sought, so that memory stays the same however long it is.
