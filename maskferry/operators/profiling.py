@@ -52,15 +52,19 @@ def column_quality_profile(df: DataFrame) -> DataFrame:
 
     ``empty`` and ``max_length`` are NULL for non-string columns; lengths count
     Unicode code points. One scan: cells are counted per (column, value) with
-    map-side combining, then summarised per column.
+    map-side combining, then summarised per column. Texts of over 64 characters
+    are counted by their SHA-256, so long texts are not shuffled.
     """
-    counted = _long_values(df, df.columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    length = F.length("value")
+    short = F.when(length > 64, F.sha2("value", 256)).otherwise(F.col("value"))
+    cells = _long_values(df, df.columns).select("column_name", short.alias("value"), length.alias("length"))
+    counted = cells.groupBy("column_name", "value", "length").agg(F.count(F.lit(1)).alias("n"))
     summary = counted.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empty"),
         F.count("value").alias("distinct_values"),
-        F.max(F.length("value")).alias("max_length"),
+        F.max("length").alias("max_length"),
     )
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     is_string = F.col("column_name").isin(strings) if strings else F.lit(False)
