@@ -20,10 +20,11 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskferry.llm.staging import bounded_sample, pin, slices
+from maskferry.llm.staging import slices
 
 # Words in a passage and between the starts of two passages.
 WIDTH, STRIDE = 64, 16
@@ -31,8 +32,9 @@ WIDTH, STRIDE = 64, 16
 BLOCK_BYTES = 1 << 19
 # Directions kept, and more of them while they are sought.
 RANK, SPARE = 160, 32
-# Documents on whose passages the directions are fitted, at most, and the tasks that share them.
-FIT_ROWS, FIT_TASKS = 8_000, 16
+# Pieces in which the tasks' sums travel, and how many sums of a piece are added at once.
+PIECES, FAN_IN = 16, 16
+SUMS = "run int, piece int, sums binary"
 # Words in more than this share of all documents say little; an item's rarest words count however frequent they are.
 COMMON, RAREST = 0.02, 8
 # Least cosine of a candidate, and least shares of an item's and of its answer's words found in order.
@@ -142,31 +144,40 @@ def _sketch(source, text: str):
         for pdf in batches:
             for some in slices(pdf[text]):
                 total += _grams(items, [words_of(t) for t in some], basis)
-        parts = np.array_split(total, FIT_TASKS)
-        yield pd.DataFrame({"part": range(FIT_TASKS), "sums": [p.astype(np.float32).tobytes() for p in parts]})
+        pieces = np.array_split(total, PIECES)
+        yield pd.DataFrame({"run": TaskContext.get().partitionId(), "piece": range(PIECES), "sums": [p.astype(np.float32).tobytes() for p in pieces]})
 
     return sketch
 
 
 def _add(pdf: pd.DataFrame) -> pd.DataFrame:
     total = sum(np.frombuffer(s, np.float32).astype(np.float64) for s in pdf["sums"])
-    return pd.DataFrame({"part": pdf["part"][:1], "sums": [total.astype(np.float32).tobytes()]})
+    return pd.DataFrame({"run": pdf["run"][:1], "piece": pdf["piece"][:1], "sums": [total.astype(np.float32).tobytes()]})
 
 
-def find_directions(docs: DataFrame, items: Items, key: str, text: str) -> Items:
-    """Randomised decomposition of the passages of a bounded sample of documents, and of all items.
+def _add_in_tree(sums: DataFrame, tasks: int) -> DataFrame:
+    """One row per piece: the sum over all tasks, of which no step gathers more than ``FAN_IN``."""
+    while tasks > 1:
+        tasks = -(-tasks // FAN_IN)
+        sums = sums.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int")).groupBy("run", "piece").applyInPandas(_add, SUMS)
+    return sums
+
+
+def find_directions(docs: DataFrame, items: Items, text: str) -> Items:
+    """Randomised decomposition of the passages of all documents, and of all items.
 
     Each task multiplies its own passages with the current basis; the sums
-    over all tasks give the next one. Items weigh as much as the sample, so
+    over all tasks give the next one. Items weigh more than the documents, so
     that their own words span the space they are sought in.
     """
-    sample = pin(bounded_sample(docs, key, FIT_ROWS).select(text).repartition(FIT_TASKS))
+    texts = docs.select(text)
+    tasks = (texts.select(F.spark_partition_id().alias("run")).agg(F.max("run")).first()[0] or 0) + 1
     rng, size = np.random.default_rng(0), min(RANK + SPARE, len(items.features))
     basis = np.linalg.qr(rng.standard_normal((len(items.features), size)))[0].astype(np.float32)
     for last in (False, True):
         source = docs.sparkSession.sparkContext.broadcast((items.fields(), basis))
-        parts = sample.mapInPandas(_sketch(source, text), "part int, sums binary").groupBy("part").applyInPandas(_add, "part int, sums binary").collect()
-        found = np.frombuffer(b"".join(r.sums for r in sorted(parts)), np.float32).reshape(-1, size) if parts else np.zeros_like(basis)
+        pieces = _add_in_tree(texts.mapInPandas(_sketch(source, text), SUMS), tasks).collect()
+        found = np.frombuffer(b"".join(r.sums for r in sorted(pieces)), np.float32).reshape(-1, size) if pieces else np.zeros_like(basis)
         own = _grams(items, items.words, basis)
         product = found / max(np.linalg.norm(found), 1e-9) + 4 * own / max(np.linalg.norm(own), 1e-9)
         if last:
@@ -268,7 +279,7 @@ def find_contamination(
     for k in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64(item, item_text), F.lit(blocks)) == k)
         if (items := read_items(part, item, item_text, answer)).ids:
-            items = find_directions(docs, weigh_words(docs, items, text), key, text)
+            items = find_directions(docs, weigh_words(docs, items, text), text)
             source = docs.sparkSession.sparkContext.broadcast(items.fields())
             found.append(docs.select(key, text).mapInPandas(_search(source, key, text), f"id {id_type}, item {item_type}, cosine double, share double"))
     if not found:
