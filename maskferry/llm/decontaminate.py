@@ -2,9 +2,10 @@
 
 Documents are read as overlapping passages. Passages and items become TF-IDF
 vectors over the words of the benchmark, and a randomised singular value
-decomposition finds the directions in which they vary. Items whose cosine
-with a passage is high there are candidates. A candidate counts if most of
-the item's words stand in the passage in the same order, its answer included.
+decomposition finds the directions in which they vary. An item is a candidate
+if a passage is near it there, or holds most of it beside other words. A
+candidate counts if most of the item's words stand in the passage in the same
+order, its answer included.
 
 The benchmark is the query set: it is taken in blocks of bounded size, each
 sent to all executors and compared with every passage of every document.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from maskferry.llm.staging import slices
 
-# Words in a passage and between the starts of two passages.
+# Words in a passage, at most, and between the starts of two passages.
 WIDTH, STRIDE = 64, 16
 # Text of the benchmark that is compared at once. More text takes more passes over the documents.
 BLOCK_BYTES = 1 << 19
@@ -37,8 +38,10 @@ PIECES, FAN_IN = 16, 16
 SUMS = "run int, piece int, sums binary"
 # Words in more than this share of all documents say little; an item's rarest words count however frequent they are.
 COMMON, RAREST = 0.02, 8
-# Least cosine of a candidate, and least shares of an item's and of its answer's words found in order.
-NEAR, SHARE, ANSWERED = 0.6, 0.8, 0.5
+# Least cosine of a candidate, or else least part of the item that the passage holds.
+NEAR, HELD = 0.6, 0.5
+# Least shares of an item's and of its answer's words found in order.
+SHARE, ANSWERED = 0.8, 0.5
 # ASCII signs other than letters and digits separate words.
 SIGNS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -89,21 +92,39 @@ def read_items(benchmark: DataFrame, key: str, text: str, answer: str | None) ->
     return Items([k for k, _, _ in rows], [words_of(t) for _, t, _ in rows], [words_of(a) for a in last])
 
 
-def _count_documents(features: dict[bytes, int], text: str):
+def _pairs(numbers: np.ndarray, size: int) -> np.ndarray:
+    """One number for each two neighbouring words, -1 if either is unknown."""
+    left, right = numbers[:-1].astype(np.int64), numbers[1:]
+    return np.where((left >= 0) & (right >= 0), left * size + right, -1)
+
+
+def _count_documents(features: dict[bytes, int], pairs: np.ndarray, text: str):
+    """For each word the documents that have it elsewhere than beside a neighbour from the benchmark.
+
+    So an item that stands in many documents does not make its own words frequent.
+    """
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, known = np.zeros(len(features), np.int64), features.keys()
+        total = np.zeros(len(features), np.int64)
         for pdf in batches:
             for t in pdf[text]:
-                total[[features[w] for w in known & set(words_of(t))]] += 1
+                words = words_of(t)
+                numbers = np.fromiter(map(features.get, words, repeat(-1)), np.int32, len(words))
+                own = _pairs(numbers, len(features))
+                both = np.nonzero(own >= 0)[0]
+                both = both[pairs[np.searchsorted(pairs, own[both]).clip(max=len(pairs) - 1)] == own[both]] if len(pairs) else both[:0]
+                numbers[both] = numbers[both + 1] = -1
+                total[np.unique(numbers[numbers >= 0])] += 1
         yield pd.DataFrame({"feature": np.nonzero(total)[0], "n": total[total > 0]})
 
     return count
 
 
 def weigh_words(docs: DataFrame, items: Items, text: str) -> Items:
-    """Choose the words that count and weigh them by how few of all documents have them."""
+    """Choose the words that count and weigh them by how few of all documents have them outside of items."""
     every = {w: k for k, w in enumerate(dict.fromkeys(w for own in items.words for w in own))}
-    counts = docs.select(text).mapInPandas(_count_documents(every, text), "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    inside = [_pairs(np.array([every[w] for w in own], np.int32), len(every)) for own in items.words]
+    counts = docs.select(text).mapInPandas(_count_documents(every, np.unique(np.concatenate(inside)), text), "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     seen, rows = np.zeros(len(every)), docs.count()
     seen[counts["feature"]] = counts["n"]
     chosen = {w for w, k in every.items() if seen[k] <= COMMON * rows}
@@ -201,10 +222,16 @@ class Finder:
         for k, own in enumerate(items.words):  # long items are sought by each of their own passages
             self.queries += [(k, at) for at in range(0, max(1, len(own) - WIDTH // 2), WIDTH // 2)]
         rows = [items.numbers(items.words[k][at : at + WIDTH]) for k, at in self.queries]
-        self.vectors = _unit(np.array([items.directions[r[r >= 0]].sum(axis=0) for r in rows])).astype(np.float32)
+        vectors = np.array([items.directions[r[r >= 0]].sum(axis=0) for r in rows])
+        # Each query is compared with the narrowest passages that hold it wherever it begins, in cells of STRIDE words.
+        cells = np.array([min(WIDTH // STRIDE, 1 - (1 - len(r)) // STRIDE) for r in rows])
+        self.widths = {}
+        for width in np.unique(cells).tolist():
+            own = np.nonzero(cells == width)[0]
+            self.widths[width] = own, _unit(vectors[own]).astype(np.float32), np.linalg.norm(vectors[own], axis=1)
 
     def candidates(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, int, float]]:
-        """Document, first word, query and cosine of all passages near an item in the latent space, nearest first.
+        """Document, first word, query and cosine of all passages near an item in the latent space or holding most of it, nearest first.
 
         Documents lie on a row of cells of ``STRIDE`` words, with as many empty
         cells between them as keep passages apart. A passage may begin there,
@@ -220,14 +247,21 @@ class Finder:
         cell, first = np.unique(np.concatenate([b + lead + h // STRIDE for b, h in zip(begins, hits)]), return_index=True)
         sums = np.zeros((begins[-1] + lead, self.items.directions.shape[1]), np.float32)
         sums[cell] = np.add.reduceat(self.items.directions[feature], first)
-        passages = sum(sums[k : k + begins[-1]] for k in range(lead + 1))
-        full = np.nonzero(passages.any(axis=1))[0]
-        cosines = _unit(passages[full]) @ self.vectors.T
-        row, query = np.nonzero(cosines >= NEAR)
-        near = cosines[row, query]
-        for k in np.argsort(-near, kind="stable"):
-            doc = int(np.searchsorted(begins, full[row[k]], side="right")) - 1
-            yield doc, int(full[row[k]] - begins[doc] - lead) * STRIDE, int(query[k]), float(near[k])
+        passages, near = np.zeros((begins[-1], sums.shape[1]), np.float32), []
+        for width in range(1, lead + 2):
+            passages += sums[width - 1 : width - 1 + begins[-1]]
+            if width not in self.widths:
+                continue
+            queries, vectors, lengths = self.widths[width]
+            full = np.nonzero(passages.any(axis=1))[0]
+            norms = np.linalg.norm(passages[full], axis=1)
+            along = passages[full] @ vectors.T
+            row, query = np.nonzero(along >= np.minimum(NEAR * norms[:, None], HELD * lengths).clip(1e-9))
+            near.append((full[row], queries[query], along[row, query] / norms[row]))
+        at, query, cosine = map(np.concatenate, zip(*near))
+        for k in np.argsort(-cosine, kind="stable"):
+            doc = int(np.searchsorted(begins, at[k], side="right")) - 1
+            yield doc, int(at[k] - begins[doc] - lead) * STRIDE, int(query[k]), float(cosine[k])
 
     def found(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, float, float]]:
         """Document, item, cosine and share of its words, for every item that a document contains."""
