@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maskferry.llm.staging import keep_ids, pin
+from maskferry.llm.staging import keep_marked, pin, row_mark
 
 # Runs merged into one per round: 64 turns 4,096 partitions into one run in two rounds.
 FAN_IN = 64
@@ -80,6 +80,11 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text, the one with the smallest id; all columns stay as they are."""
+    """``docs`` with one row for each distinct text, the one with the smallest id; all columns stay as they are.
+
+    A null id comes after all others, so a text that only rows without an id
+    have keeps one of them. Different texts under one id all stay.
+    """
     groups = merge_digest_runs(pin(text_digests(docs, key, text)))
-    return keep_ids(docs, groups.select(F.col("keep_id").alias(key)), key)
+    digest = F.unhex(F.sha2(normalized(F.col(text)), 256))
+    return keep_marked(docs, groups.select(row_mark(F.col("keep_id"), F.col("digest"))), row_mark(F.col(key), digest))

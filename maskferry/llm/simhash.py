@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maskferry.llm.components import connected_components
-from maskferry.llm.staging import keep_ids, pin
+from maskferry.llm.staging import keep_marked, pin, row_mark
 
 SEED = 42
 MAX_BITS = 2
@@ -136,6 +136,14 @@ def near_links(nodes: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
     return compared.union(_common_neighbours(shared.where(F.col("n") > max_bucket).select("fp", "node").distinct()))
 
 
+def _with_components(marked: DataFrame, node: Column) -> DataFrame:
+    """``marked`` with the smallest node reachable from each fingerprint, ``node`` naming those of equal ones."""
+    nodes = pin(marked.groupBy("fp").agg(node.alias("node")))
+    roots = connected_components(near_links(nodes), "a", "b")
+    named = nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
+    return marked.join(named, "fp")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3) -> DataFrame:
     """``key, fingerprint, component_id`` for every row.
 
@@ -148,15 +156,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     no rows. Other columns are not read, whatever their names.
     """
     marked = pin(docs.select(F.col(key).alias("id"), fingerprints(F.col(text), words).alias("fp")))
-    nodes = pin(marked.groupBy("fp").agg(F.min("id").alias("node")))
-    roots = connected_components(near_links(nodes), "a", "b")
-    named = nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
-    return marked.join(named, "fp").select(
+    return _with_components(marked, F.min("id")).select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3) -> DataFrame:
-    """``docs`` with one row for each component of near duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs, key, text, words)
-    return keep_ids(docs, groups.where(F.col(key) == F.col("component_id")).select(key), key)
+    """``docs`` with one row for each component of near duplicates, the one with the smallest id.
+
+    A null id comes after all others. Texts under one id are linked only if
+    their fingerprints are near, so different ones all stay.
+    """
+    digest = F.xxhash64(F.octet_length(text), text)
+    marked = pin(docs.select(F.col(key).alias("id"), digest.alias("digest"), fingerprints(F.col(text), words).alias("fp")))
+    first = F.min(F.struct(F.isnull("id").alias("nameless"), "id", "digest")).alias("first")
+    kept = _with_components(marked, F.min("fp")).groupBy("component_id").agg(first)
+    return keep_marked(docs, kept.select(row_mark(F.col("first.id"), F.col("first.digest"))), row_mark(F.col(key), digest))

@@ -1,4 +1,4 @@
-"""Small helpers shared by the corpus operators: reliable checkpoints, bounded samples, keeping rows by id."""
+"""Small helpers shared by the corpus operators: reliable checkpoints, bounded samples, keeping chosen rows."""
 
 from __future__ import annotations
 
@@ -38,12 +38,20 @@ def remainder_of_id(key: str, divisor: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(divisor))
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` stands in ``ids`` (one column, ``key``), one row for each id.
+def row_mark(key: Column, digest: Column) -> Column:
+    """An id together with a digest of the text. Marks with null ids equal each other if their digests do."""
+    return F.struct(key.alias("id"), digest.alias("digest"))
 
-    Both steps work on the same distribution by ``key``, so texts move once.
+
+def keep_marked(docs: DataFrame, kept: DataFrame, mark: Column) -> DataFrame:
+    """The rows of ``docs`` whose ``mark`` (see ``row_mark``) stands in ``kept``, a table of one column; one row for each mark.
+
+    Null ids are kept like others, and of two texts under one id each is
+    judged by itself. Both steps work on the same distribution by mark, so
+    texts move once.
     """
-    return docs.join(ids, key, "left_semi").dropDuplicates([key])
+    name = "_".join([*docs.columns, "mark"])  # longer than any column's name
+    return docs.withColumn(name, mark).join(kept.toDF(name), name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def slices(texts: Iterable[str | None], chars: int = 1 << 21) -> Iterator[list[str | None]]:
