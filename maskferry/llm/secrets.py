@@ -108,13 +108,25 @@ def ratio(string: str, models: np.ndarray) -> float:
     return float(models[codes[:-1], codes[1:]].sum())
 
 
+def _outside(start: int, end: int, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts from ``start`` to ``end`` that no span covers."""
+    for a, _, b in spans:
+        if start < b and a < end:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 def secrets_in(text: str | None, models: np.ndarray) -> list[tuple[int, int, int]]:
-    """All secrets of known form, and random-looking strings that touch none of them."""
+    """All secrets of known form, and random-looking strings beside and between them."""
     found, text = known_secrets(text or ""), text or ""
     more = [
-        (m.start(), len(FORMS), m.end())
+        (a, len(FORMS), b)
         for m in STRINGS.finditer(text)
-        if not any(a < m.end() and m.start() < b for a, _, b in found) and ratio(m.group(), models) >= LEAST_RATIO
+        for a, b in _outside(m.start(), m.end(), found)
+        if b - a >= SHORTEST and ratio(text[a:b], models) >= LEAST_RATIO
     ]
     return sorted(found + more)
 
