@@ -1,11 +1,12 @@
-"""Toxicity of texts by a weighted finite-state grammar over clauses.
-
-Small transducers are composed: one finds insults, one threats, one the
-person addressed, one negation, one reported speech. A clause counts only
-where an insult or a threat stands in it, and how it counts depends on what
-the other transducers found in the same clause: "you are an X" weighs more
-than "nobody said X". Insults and the weights are learned from labelled
-texts, in any language the labels cover; inflected forms are met by stems.
+"""Toxicity of texts by a weighted finite-state grammar over sentences.
+
+Small transducers read the words of a sentence in order and are composed into
+one: negation, reported speech, and the person addressed. Their states where
+an insult or a threat stands decide how it counts: "you are an X" weighs more
+than "nobody said X", and "I will kill you, no one will help you" is a threat,
+as the negation stands in a clause of its own. Insults and the weights are
+learned from labelled texts, in any language the labels cover; inflected forms
+are met by stems.
 """
 
 from __future__ import annotations
@@ -27,10 +28,26 @@ from maskferry.llm.staging import bounded_sample, pin
 # Words that the fixed transducers read, in English, German, French and Spanish.
 THREATS = "kill hurt destroy murder strangle töten umbringen tuer frapper matar golpear"
 TARGETS = "you your he she they him her them du dich dir ihr sie er tu toi vous il elle tú usted él ella ellos"
-NEGATIONS = "not no never nobody isn't aren't don't nicht kein keine nie ne pas jamais aucun nunca nadie ningún"
+NEGATIONS = "not no never nobody isn't aren't don't won't wouldn't cannot can't doesn't didn't wasn't kein keine ne aucun nadie ningún"
+# Negations that may also follow what they negate.
+LATE_NEGATIONS = "nicht nie pas jamais nunca"
 REPORTS = "said says called wrote quote quoted sagte nannte schrieb dit disait appelé dijo llamó escribió"
-CLAUSE_END = re.compile(r"[.!?;:\n]+")
+TURNS = "but aber sondern mais pero sino"
+SENTENCE_END = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
+WORD_OR_COMMA = re.compile(WORD.pattern + "|[,:()–—]")
+
+
+def _held_over_comma(kind: str) -> dict[tuple[str, str | None], str]:
+    """Holds from a word of this kind to the next comma, or the one after if the comma follows at once, as in "he said, ..."."""
+    return {("", kind): "new", ("on", kind): "new", ("new", kind): "new", ("new", None): "on", ("on", "comma"): ""}
+
+
+# Transducers: the next state for a state and a kind of word, None being any other kind. Without an entry a state stays.
+NEGATED = {("", "not"): "on", ("", "late not"): "on", ("on", "comma"): "", ("on", "turn"): ""}
+REPORTED, AIMED = _held_over_comma("said"), _held_over_comma("target")
+# Words of a clause that only names the speaker of the one before it, at most, as in "..., he said".
+SPEAKER_WORDS = 3
 
 # Labelled texts that a grammar is fitted on, at most.
 FIT_ROWS = 30_000
@@ -41,14 +58,15 @@ SHORTEST_STEM, LONGEST_STEM = 4, 8
 EVIDENCE = 3.0
 # A stem gives way to a longer one, or a word, that explains this share of its toxic texts.
 EXPLAINED = 0.9
-# Kinds of matched clauses, each with the weight it has before labels say otherwise.
-KINDS = {"insult": 2.0, "aimed insult": 2.5, "negated insult": 1.0, "reported insult": 0.5, "aimed threat": 2.0, "threat": 0.5}
+# Kinds of matches, each with the weight it has before labels say otherwise.
+KINDS = {"insult": 2.0, "aimed insult": 2.5, "negated insult": 1.0, "reported insult": 0.5, "aimed threat": 2.0, "threat": 0.5,
+         "negated threat": 0.25, "reported threat": 0.25}
 BIAS = -3.0
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """Learned insult stems (with their weights), and the weight of each kind of clause."""
+    """Learned insult stems (with their weights), and the weight of each kind of match."""
 
     stems: dict[str, float]
     weights: tuple[float, ...]
@@ -62,15 +80,44 @@ def stems_of(word: str) -> Iterator[str]:
         yield word[:size] + "-"
 
 
+def compose(*transducers: dict) -> dict[tuple[tuple[str, ...], str], tuple[str, ...]]:
+    """One table of the states that ``transducers`` reach together, for each kind of word."""
+    kinds = ["", "threat", *dict.fromkeys(k for t in transducers for _, k in t if k), "turn"]
+    table, reached = {}, [("",) * len(transducers)]
+    for state in reached:
+        for kind in kinds:
+            after = tuple(t.get((x, kind), t.get((x, None), x)) for t, x in zip(transducers, state))
+            table[state, kind] = after
+            if after not in reached:
+                reached.append(after)
+    return table
+
+
+@dataclass
+class Match:
+    """An insult or a threat in a sentence, and what governs it."""
+
+    what: str
+    weight: float
+    negated: bool
+    reported: bool
+    aimed: bool = False
+
+    def kind(self) -> str:
+        how = "reported " if self.reported else "negated " if self.negated else "aimed " if self.aimed else ""
+        return how + self.what
+
+
 class Transducers:
-    """Reads texts with a grammar's stems and gives the matched clauses by kind."""
+    """Reads texts with a grammar's stems and gives the insults and threats by kind."""
 
     def __init__(self, stems: dict[str, float]):
         import ahocorasick
 
-        self.stems = stems
-        self.fixed = {w: kind for kind, words in (("threat", THREATS), ("target", TARGETS), ("not", NEGATIONS), ("said", REPORTS)) for w in words.split()}
-        # Only clauses where a word begins like an insult or a threat are read word by word.
+        self.stems, self.table = stems, compose(NEGATED, REPORTED, AIMED)
+        words = {"threat": THREATS, "target": TARGETS, "not": NEGATIONS, "late not": LATE_NEGATIONS, "said": REPORTS, "turn": TURNS}
+        self.fixed = {w: kind for kind, own in words.items() for w in own.split()} | dict.fromkeys(",:()–—", "comma")
+        # Only sentences where a word begins like an insult or a threat are read word by word.
         self.begins = ahocorasick.Automaton()
         for begin in {*(s.rstrip("-") for s in stems), *THREATS.split()}:
             self.begins.add_word(begin, len(begin))
@@ -79,31 +126,45 @@ class Transducers:
     def insult(self, word: str) -> float:
         return max(self.stems.get(s, 0.0) for s in stems_of(word))
 
-    def clause(self, words: list[str]) -> tuple[int, float] | None:
-        """The composed transducers over one clause: its kind and the weight of its worst insult."""
-        seen = {self.fixed[w] for w in words if w in self.fixed}
-        worst = max(map(self.insult, words), default=0.0)
-        if worst:
-            kind = "reported insult" if "said" in seen else "negated insult" if "not" in seen else "aimed insult" if "target" in seen else "insult"
-        elif "threat" in seen and not seen & {"not", "said"}:
-            kind, worst = ("aimed threat" if "target" in seen else "threat"), 1.0
-        else:
-            return None
-        return list(KINDS).index(kind), worst
+    def sentence(self, text: str) -> dict[str, float]:
+        """The composed transducers over one sentence: the worst weight of each kind of match."""
+        found: list[Match] = []
+        state, before, begin, size, speaker = ("", "", ""), 0, 0, 0, False
+        for word in [*WORD_OR_COMMA.findall(text), ","]:
+            kind = self.fixed.get(word, "")
+            if kind in ("comma", "turn"):  # a clause ends, which began with found[begin]
+                for m in found[begin:]:
+                    m.aimed = bool(state[2])
+                if speaker and size <= SPEAKER_WORDS:
+                    for m in found[before:begin]:
+                        m.reported = True
+                before, begin, size, speaker = begin if kind == "comma" else len(found), len(found), 0, False
+            else:
+                size += 1
+                speaker |= kind == "said" and size <= 2
+                if kind == "late not" and len(found) > begin and not found[-1].negated:
+                    found[-1].negated, kind = True, ""
+            state = self.table[state, kind]
+            if (insult := self.insult(word)) or kind == "threat":
+                found.append(Match("insult" if insult else "threat", insult or 1.0, bool(state[0]), bool(state[1])))
+        worst: dict[str, float] = {}
+        for m in found:
+            worst[m.kind()] = max(m.weight, worst.get(m.kind(), 0.0))
+        return worst
 
     def matches(self, text: str | None) -> np.ndarray:
-        """For each kind of clause the weights of its matches, the worst in full and each further one at half the share."""
-        text, found, at = (text or "").lower(), [[] for _ in KINDS], 0
+        """For each kind the weights of its matches, one a sentence, the worst in full and each further one at half the share."""
+        text, found, at = (text or "").lower(), {k: [] for k in KINDS}, 0
         for last, size in self.begins.iter(text) if text else ():
             begin = last + 1 - size
             if begin < at or begin and text[begin - 1].isalnum():
                 continue
-            opening = max(text.rfind(c, at, begin) for c in ".!?;:\n") + 1
-            closing = CLAUSE_END.search(text, last)
-            clause = text[max(opening, at) : (at := closing.end() if closing else len(text))]
-            if matched := self.clause(WORD.findall(clause)):
-                found[matched[0]].append(matched[1])
-        return np.array([sum(w / 2**k for k, w in enumerate(sorted(f, reverse=True)[:32])) for f in found])
+            opening = max(text.rfind(c, at, begin) for c in ".!?;\n") + 1
+            closing = SENTENCE_END.search(text, last)
+            sentence = text[max(opening, at) : (at := closing.end() if closing else len(text))]
+            for kind, weight in self.sentence(sentence).items():
+                found[kind].append(weight)
+        return np.array([sum(w / 2**k for k, w in enumerate(sorted(f, reverse=True)[:32])) for f in found.values()])
 
 
 def _count_stems(text: str, wanted=None):
@@ -167,7 +228,7 @@ def shortest_covering(chosen: dict[str, int]) -> set[str]:
 
 
 def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_rows: int = FIT_ROWS) -> Grammar:
-    """Learn insults and clause weights from the texts that ``labels`` calls toxic (1) or not (0).
+    """Learn insults and the weights of kinds from the texts that ``labels`` calls toxic (1) or not (0).
 
     Fitted on at most about ``max_rows`` labels; null ones are left out.
     Without any labels, or with labels of one kind only, the grammar knows no
@@ -210,7 +271,7 @@ def _fit_weights(stems: dict[str, float], x: np.ndarray, y: np.ndarray) -> Gramm
 
 
 def clause_matches(text: Column, stems: dict[str, float]) -> Column:
-    """An array with one number for each kind of clause (see ``KINDS``)."""
+    """An array with one number for each kind of match (see ``KINDS``)."""
 
     @F.pandas_udf("array<double>")
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -222,7 +283,7 @@ def clause_matches(text: Column, stems: dict[str, float]) -> Column:
 
 
 def toxicity(text: Column, grammar: Grammar) -> Column:
-    """A score from 0 to 1 for each text; higher means toxic more likely. Null and empty texts match no clause."""
+    """A score from 0 to 1 for each text; higher means toxic more likely. Null and empty texts match nothing."""
     x = clause_matches(text, grammar.stems)
     terms = F.zip_with(x, F.array(*map(F.lit, grammar.weights)), lambda a, b: a * b)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(grammar.bias), lambda a, b: a + b)))
