@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskferry.llm import bpe, chat, decontaminate, exact_dedup, language, secrets, shards, simhash, toxicity
+from maskferry.llm import bpe, chat, decontaminate, exact_dedup, language, lexical, lm_scores, phrases, secrets, shards, simhash, toxicity
 from maskferry.llm.staging import remainder_of_id
 from maskferry.sources.tables import read_table
 
@@ -107,3 +107,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, secrets.FORMS), F.sha2(F.array_join(known, ","), 256).alias("base_sha256"), F.array_join("secrets", ",").alias("spans")
     )
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under language models fitted on the documents of the training split."""
+    held_out = remainder_of_id("doc_id", 7) == 2
+    found = lm_scores.score_texts(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), ~held_out)
+    return found.withColumn("held_out", held_out)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return lexical.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand strongest phrases of each language."""
+    return phrases.find_collocations(read_table(spark, folder, "documents"))

@@ -1,9 +1,12 @@
-"""Small helpers shared by the corpus operators: reliable checkpoints, bounded samples, keeping chosen rows."""
+"""Small helpers shared by the corpus operators: reliable checkpoints, bounded samples, sums over tasks, keeping chosen rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +68,24 @@ def slices(texts: Iterable[str | None], chars: int = 1 << 21) -> Iterator[list[s
             some, size = [], 0
     if some:
         yield some
+
+
+def sum_over_tasks(df: DataFrame, size: int, array: Callable[[Iterator[pd.DataFrame]], np.ndarray], fan_in: int = 16) -> np.ndarray:
+    """The sum of the arrays of ``size`` doubles that ``array`` makes of each task's rows.
+
+    Added in a tree: no task and not the driver gets more than ``fan_in`` of them.
+    """
+
+    def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"run": [TaskContext.get().partitionId()], "total": [array(batches).astype(np.float64).tobytes()]})
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x) for x in pdf.sort_values("run")["total"])
+        return pd.DataFrame({"run": [pdf["run"].min() // fan_in], "total": [total.tobytes()]})
+
+    tasks = (df.select(F.spark_partition_id().alias("run")).agg(F.max("run")).first()[0] or 0) + 1
+    found = df.mapInPandas(own, "run int, total binary")
+    while tasks > fan_in:
+        tasks = -(-tasks // fan_in)
+        found = found.groupBy(F.floor(F.col("run") / fan_in)).applyInPandas(add, "run int, total binary")
+    return sum((np.frombuffer(r.total) for r in sorted(found.collect())), np.zeros(size))
