@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskferry.llm.staging import pin
-from maskferry.llm.word_blocks import BETWEEN, BLOCK_WORDS, Numbers, added, dealt, new_block, over_all_blocks, shards_for
+from maskferry.llm.word_blocks import BETWEEN, BLOCK_WORDS, Numbers, added, dealt, new_block, over_all_blocks, shards_for, squeezed
 
 LONGEST, LEAST, BEST = 4, 30, 2000
 # Pairs of symbols below this number are counted in a dense tile.
@@ -39,7 +39,7 @@ def _pack(shards: int):
             place = np.append(place, np.int32(-1))
             flat = place[np.concatenate([np.where(own > 0, own + (starts[language] - 1), -1) for language, own in texts])]
             counts = np.bincount(flat[flat >= 0], minlength=len(words))
-            return pd.DataFrame({"block": [new_block(seen)], "symbols": [flat.tobytes()], "words": [BETWEEN.join(words)], "held": [held.tobytes()], "counts": [counts.tobytes()]})
+            return pd.DataFrame({"block": [new_block(seen)], "symbols": [flat.tobytes()], "words": [BETWEEN.join(words)], "held": [squeezed(held)], "counts": [squeezed(counts)]})
 
         for pdf in batches:
             for text, language in zip(pdf["text"], pdf["language"]):

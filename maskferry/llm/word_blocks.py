@@ -35,6 +35,16 @@ class Numbers(defaultdict):
         return np.fromiter(map(self.__getitem__, keys), np.int32, len(keys))
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on, each in as few bytes as the largest takes, and that size."""
+    small = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return small.tobytes() + bytes([small.itemsize])
+
+
+def unsqueezed(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{packed[-1]}", len(packed) // packed[-1] - (packed[-1] == 1)).astype(np.int64)
+
+
 def shards_for(docs: DataFrame, text: str = "text") -> int:
     """As many shards as keep what one of them gathers small."""
     return (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // SHARD_BYTES + 1
@@ -57,9 +67,9 @@ def new_block(seen: int) -> int:
 def _send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for block, words, held, counts in zip(pdf["block"], pdf["words"], pdf["held"], pdf["counts"]):
-            every, own = words.split(BETWEEN), np.frombuffer(counts, np.int64)
-            ends = np.cumsum(np.frombuffer(held, np.int64))
-            rows = [(k, block, BETWEEN.join(every[a:b]), own[a:b].tobytes()) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if b > a]
+            every, own = words.split(BETWEEN), unsqueezed(counts)
+            ends = np.cumsum(unsqueezed(held))
+            rows = [(k, block, BETWEEN.join(every[a:b]), squeezed(own[a:b])) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if b > a]
             yield pd.DataFrame(rows, columns=["shard", "block", "words", "counts"])
 
 
@@ -68,14 +78,15 @@ def added(pdf: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     lists = [w.split(BETWEEN) for w in pdf["words"]]
     at, every = pd.factorize(np.array([w for own in lists for w in own], object))
     totals = np.zeros(len(every), np.int64)
-    np.add.at(totals, at, np.concatenate([np.frombuffer(c, np.int64) for c in pdf["counts"]]))
+    np.add.at(totals, at, np.concatenate([unsqueezed(c) for c in pdf["counts"]]))
     return np.split(at, np.cumsum([len(own) for own in lists])[:-1]), every, totals
 
 
 def over_all_blocks(blocks: DataFrame, answer: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``answer`` applied to every shard of the blocks' keys.
 
-    ``blocks`` has the columns ``block, words`` (joined, ordered by shard), ``held`` (the number in each shard) and ``counts``.
+    ``blocks`` has the columns ``block, words`` (joined, ordered by shard), ``held`` (the number in each shard)
+    and ``counts``, both squeezed.
     """
     sent = blocks.select("block", "words", "held", "counts").mapInPandas(_send, "shard int, block long, words binary, counts binary")
     return sent.groupBy("shard").applyInPandas(answer, schema)
