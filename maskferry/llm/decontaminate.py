@@ -13,19 +13,18 @@ sent to all executors and compared with every passage of every document.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskferry.llm.staging import slices
+from maskferry.llm.staging import pin, sum_over_tasks
+from maskferry.llm.word_blocks import squeezed, unsqueezed
 
 # Words in a passage, at most, and between the starts of two passages.
 WIDTH, STRIDE = 64, 16
@@ -33,9 +32,8 @@ WIDTH, STRIDE = 64, 16
 BLOCK_BYTES = 1 << 19
 # Directions kept, and more of them while they are sought.
 RANK, SPARE = 160, 32
-# Pieces in which the tasks' sums travel, and how many sums of a piece are added at once.
-PIECES, FAN_IN = 16, 16
-SUMS = "run int, piece int, sums binary"
+# Words of documents computed with at once.
+AT_ONCE = 1 << 18
 # Words in more than this share of all documents say little; an item's rarest words count however frequent they are.
 COMMON, RAREST = 0.02, 8
 # Least cosine of a candidate, or else least part of the item that the passage holds.
@@ -51,9 +49,9 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(SIGNS).split()
 
 
-def longest_common(words: list[bytes], others: list[bytes]) -> int:
+def longest_common(words: list[int], others: list[int]) -> int:
     """The length of the longest common subsequence, one bit for each of ``words``."""
-    places: dict[bytes, int] = {}
+    places: dict[int, int] = {}
     for k, w in enumerate(words):
         places[w] = places.get(w, 0) | 1 << k
     everything = (1 << len(words)) - 1
@@ -66,89 +64,109 @@ def longest_common(words: list[bytes], others: list[bytes]) -> int:
 
 @dataclass
 class Items:
-    """A block of the benchmark: words and answers of each item, the words that count, and their weights and directions.
+    """A block of the benchmark, its words as numbers from 1 on: words and answers of each item, and what makes them comparable.
 
-    Travels to executors as the plain tuple of its fields.
+    ``features`` has each word's place among those that count, or -1;
+    ``weights`` and ``directions`` have a row for each of those. Travels to
+    executors as the plain tuple of its fields.
     """
 
     ids: list
-    words: list[list[bytes]]
-    answers: list[list[bytes]]
-    features: dict[bytes, int] = field(default_factory=dict)
+    words: list[np.ndarray]
+    answers: list[np.ndarray]
+    features: np.ndarray | None = None
     weights: np.ndarray | None = None
     directions: np.ndarray | None = None
 
     def fields(self) -> tuple:
         return self.ids, self.words, self.answers, self.features, self.weights, self.directions
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.features.get, words, repeat(-1)), np.int32, len(words))
 
-
-def read_items(benchmark: DataFrame, key: str, text: str, answer: str | None) -> Items:
-    """One block on the driver. Without an answer column an item's last sentence is its answer."""
+def read_items(benchmark: DataFrame, key: str, text: str, answer: str | None) -> tuple[Items, dict[bytes, int]]:
+    """One block on the driver, and the number of each word. Without an answer column an item's last sentence is its answer."""
     rows = [(k, t, a) for k, t, a in benchmark.select(key, text, F.col(answer) if answer else F.lit(None)).orderBy(key, text).collect() if words_of(t)]
     last = [a if a else [s for s in t.replace("\n", " ").split(". ") if words_of(s)][-1] for _, t, a in rows]
-    return Items([k for k, _, _ in rows], [words_of(t) for _, t, _ in rows], [words_of(a) for a in last])
+    every: dict[bytes, int] = {}
+    words, answers = ([np.array([every.setdefault(w, len(every) + 1) for w in words_of(t)], np.int64) for t in texts] for texts in ([t for _, t, _ in rows], last))
+    return Items([k for k, _, _ in rows], words, answers), every
+
+
+def _read(source):
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        every = source.value
+        for pdf in batches:
+            texts = map(words_of, pdf["text"])
+            yield pd.DataFrame({"id": pdf["id"], "words": [squeezed(np.fromiter(map(every.get, own, repeat(0)), np.int32, len(own))) for own in texts]})
 
+    return read
 
-def _pairs(numbers: np.ndarray, size: int) -> np.ndarray:
-    """One number for each two neighbouring words, -1 if either is unknown."""
-    left, right = numbers[:-1].astype(np.int64), numbers[1:]
-    return np.where((left >= 0) & (right >= 0), left * size + right, -1)
 
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and words of some documents at a time."""
+    for pdf in batches:
+        ids, docs, size = [], [], 0
+        for key, packed in zip(pdf["id"], pdf["words"]):
+            ids.append(key)
+            docs.append(unsqueezed(packed))
+            size += len(docs[-1])
+            if size >= AT_ONCE:
+                yield ids, docs
+                ids, docs, size = [], [], 0
+        if ids:
+            yield ids, docs
 
-def _count_documents(features: dict[bytes, int], pairs: np.ndarray, text: str):
+
+def _pairs(words: np.ndarray, size: int) -> np.ndarray:
+    """One number for each two neighbouring words, -1 if either is not from the benchmark."""
+    return np.where((words[:-1] > 0) & (words[1:] > 0), words[:-1] * size + words[1:], -1)
+
+
+def _count_documents(size: int, pairs: np.ndarray):
     """For each word the documents that have it elsewhere than beside a neighbour from the benchmark.
 
     So an item that stands in many documents does not make its own words frequent.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(features), np.int64)
-        for pdf in batches:
-            for t in pdf[text]:
-                words = words_of(t)
-                numbers = np.fromiter(map(features.get, words, repeat(-1)), np.int32, len(words))
-                own = _pairs(numbers, len(features))
-                both = np.nonzero(own >= 0)[0]
-                both = both[pairs[np.searchsorted(pairs, own[both]).clip(max=len(pairs) - 1)] == own[both]] if len(pairs) else both[:0]
-                numbers[both] = numbers[both + 1] = -1
-                total[np.unique(numbers[numbers >= 0])] += 1
-        yield pd.DataFrame({"feature": np.nonzero(total)[0], "n": total[total > 0]})
+    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        total = np.zeros(size)
+        for _, docs in _groups(batches):
+            words = np.concatenate([x for own in docs for x in (own, [0])])
+            doc = np.repeat(np.arange(len(docs)), [len(own) + 1 for own in docs])
+            own = _pairs(words, size)
+            both = np.nonzero(own >= 0)[0]
+            both = both[pairs[np.searchsorted(pairs, own[both]).clip(max=len(pairs) - 1)] == own[both]] if len(pairs) else both[:0]
+            words[both] = words[both + 1] = 0
+            some = np.nonzero(words)[0]
+            total += np.bincount(np.unique(doc[some] * size + words[some]) % size, minlength=size)
+        return total
 
     return count
 
 
-def weigh_words(docs: DataFrame, items: Items, text: str) -> Items:
-    """Choose the words that count and weigh them by how few of all documents have them outside of items."""
-    every = {w: k for k, w in enumerate(dict.fromkeys(w for own in items.words for w in own))}
-    inside = [_pairs(np.array([every[w] for w in own], np.int32), len(every)) for own in items.words]
-    counts = docs.select(text).mapInPandas(_count_documents(every, np.unique(np.concatenate(inside)), text), "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
-    seen, rows = np.zeros(len(every)), docs.count()
-    seen[counts["feature"]] = counts["n"]
-    chosen = {w for w, k in every.items() if seen[k] <= COMMON * rows}
+def weigh_words(read: DataFrame, items: Items, size: int) -> Items:
+    """Choose the words that count (of those numbered below ``size``) and weigh them by how few of all documents have them outside of items."""
+    inside = np.unique(np.concatenate([_pairs(own, size) for own in items.words]))
+    seen, rows = sum_over_tasks(read, size, _count_documents(size, inside[inside >= 0])), read.count()
+    chosen = seen <= COMMON * rows
     for own in items.words:
-        chosen.update(sorted(set(own), key=lambda w: (seen[every[w]], w))[:RAREST])
-    items.features = {w: k for k, w in enumerate(sorted(chosen))}
-    items.weights = np.array([math.log(1 + (rows + 1) / (seen[every[w]] + 1)) for w in items.features], np.float32)
+        rare = np.unique(own)
+        chosen[rare[np.argsort(seen[rare], kind="stable")[:RAREST]]] = True
+    chosen[0] = False
+    items.features = np.where(chosen, np.cumsum(chosen) - 1, -1)
+    items.weights = np.log(1 + (rows + 1) / (seen[chosen] + 1)).astype(np.float32)
     return items
 
 
-def _grams(items: Items, words: list[list[bytes]], basis: np.ndarray) -> np.ndarray:
-    """The product AᵀA·basis, where A has a row of length one for each passage of ``words``."""
-    at, feature, base = [], [], 0
-    for own in words:
-        numbers = items.numbers(own)
-        hits = np.nonzero(numbers >= 0)[0]
-        at.append(base + hits // WIDTH)
-        feature.append(numbers[hits])
-        base += len(own) // WIDTH + 1
-    at, feature = np.concatenate(at), np.concatenate(feature)
+def _grams(items: Items, docs: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
+    """The product AᵀA·basis, where A has a row of length one for each passage of ``docs``."""
+    feature = items.features[np.concatenate(docs)]
+    begins = np.cumsum([0, *(len(own) // WIDTH + 1 for own in docs)])
+    at = np.concatenate([b + np.arange(len(own)) // WIDTH for b, own in zip(begins, docs)])[feature >= 0]
+    feature = feature[feature >= 0]
     if not len(at):
         return np.zeros_like(basis)
-    _, row = np.unique(at, return_inverse=True)
-    value = items.weights[feature] / np.sqrt(np.bincount(row, items.weights[feature] ** 2))[row]
+    row = np.cumsum(np.diff(at, prepend=at[0]) > 0)
+    value = items.weights[feature] / np.sqrt(np.bincount(row, items.weights[feature] ** 2)).astype(np.float32)[row]
     onto = np.add.reduceat(value[:, None] * basis[feature], np.searchsorted(row, np.arange(row[-1] + 1)))
     order = np.argsort(feature, kind="stable")
     present, first = np.unique(feature[order], return_index=True)
@@ -157,56 +175,36 @@ def _grams(items: Items, words: list[list[bytes]], basis: np.ndarray) -> np.ndar
     return out
 
 
-def _sketch(source, text: str):
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch(source):
+    def sketch(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         fields, basis = source.value
-        items = Items(*fields)
-        total = np.zeros_like(basis)
-        for pdf in batches:
-            for some in slices(pdf[text]):
-                total += _grams(items, [words_of(t) for t in some], basis)
-        pieces = np.array_split(total, PIECES)
-        yield pd.DataFrame({"run": TaskContext.get().partitionId(), "piece": range(PIECES), "sums": [p.astype(np.float32).tobytes() for p in pieces]})
+        items, total = Items(*fields), np.zeros(basis.shape)
+        for _, docs in _groups(batches):
+            total += _grams(items, docs, basis)
+        return total.ravel()
 
     return sketch
 
 
-def _add(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(s, np.float32).astype(np.float64) for s in pdf["sums"])
-    return pd.DataFrame({"run": pdf["run"][:1], "piece": pdf["piece"][:1], "sums": [total.astype(np.float32).tobytes()]})
-
-
-def _add_in_tree(sums: DataFrame, tasks: int) -> DataFrame:
-    """One row per piece: the sum over all tasks, of which no step gathers more than ``FAN_IN``."""
-    while tasks > 1:
-        tasks = -(-tasks // FAN_IN)
-        sums = sums.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int")).groupBy("run", "piece").applyInPandas(_add, SUMS)
-    return sums
-
+def find_directions(read: DataFrame, items: Items) -> Items:
+    """Randomised decomposition of the passages of all documents, and of all items, in one pass.
 
-def find_directions(docs: DataFrame, items: Items, text: str) -> Items:
-    """Randomised decomposition of the passages of all documents, and of all items.
-
-    Each task multiplies its own passages with the current basis; the sums
-    over all tasks give the next one. Items weigh more than the documents, so
-    that their own words span the space they are sought in.
+    Each task multiplies the products of its own passages' words with a random
+    basis. The sum over all tasks holds enough to find the directions of most
+    variation. Items weigh more than the documents, so that their own words
+    span the space they are sought in.
     """
-    texts = docs.select(text)
-    tasks = (texts.select(F.spark_partition_id().alias("run")).agg(F.max("run")).first()[0] or 0) + 1
-    rng, size = np.random.default_rng(0), min(RANK + SPARE, len(items.features))
-    basis = np.linalg.qr(rng.standard_normal((len(items.features), size)))[0].astype(np.float32)
-    for last in (False, True):
-        source = docs.sparkSession.sparkContext.broadcast((items.fields(), basis))
-        pieces = _add_in_tree(texts.mapInPandas(_sketch(source, text), SUMS), tasks).collect()
-        found = np.frombuffer(b"".join(r.sums for r in sorted(pieces)), np.float32).reshape(-1, size) if pieces else np.zeros_like(basis)
-        own = _grams(items, items.words, basis)
-        product = found / max(np.linalg.norm(found), 1e-9) + 4 * own / max(np.linalg.norm(own), 1e-9)
-        if last:
-            values, vectors = np.linalg.eigh(basis.T @ product)
-            basis = basis @ vectors[:, np.argsort(-values)[:RANK]]
-        else:
-            basis = np.linalg.qr(product)[0].astype(np.float32)
-    items.directions = (basis * items.weights[:, None]).astype(np.float32)
+    rng, features = np.random.default_rng(0), len(items.weights)
+    size = min(RANK + SPARE, features)
+    basis = np.linalg.qr(rng.standard_normal((features, size)))[0].astype(np.float32)
+    source = read.sparkSession.sparkContext.broadcast((items.fields(), basis))
+    found, own = sum_over_tasks(read, features * size, _sketch(source)).reshape(basis.shape), _grams(items, items.words, basis).astype(float)
+    product = found / max(np.linalg.norm(found), 1e-9) + 4 * own / max(np.linalg.norm(own), 1e-9)
+    product += 1e-6 * np.linalg.norm(product) * basis  # keeps the inner matrix positive
+    inner = basis.T @ product
+    root = np.linalg.cholesky((inner + inner.T) / 2)
+    vectors = np.linalg.svd(np.linalg.solve(root, product.T).T, full_matrices=False)[0][:, :RANK]
+    items.directions = (vectors * items.weights[:, None]).astype(np.float32)
     return items
 
 
@@ -219,9 +217,10 @@ class Finder:
 
     def __init__(self, items: Items):
         self.items, self.queries = items, []
+        self.words, self.answers = ([own.tolist() for own in texts] for texts in (items.words, items.answers))
         for k, own in enumerate(items.words):  # long items are sought by each of their own passages
             self.queries += [(k, at) for at in range(0, max(1, len(own) - WIDTH // 2), WIDTH // 2)]
-        rows = [items.numbers(items.words[k][at : at + WIDTH]) for k, at in self.queries]
+        rows = [items.features[items.words[k][at : at + WIDTH]] for k, at in self.queries]
         vectors = np.array([items.directions[r[r >= 0]].sum(axis=0) for r in rows])
         # Each query is compared with the narrowest passages that hold it wherever it begins, in cells of STRIDE words.
         cells = np.array([min(WIDTH // STRIDE, 1 - (1 - len(r)) // STRIDE) for r in rows])
@@ -230,7 +229,7 @@ class Finder:
             own = np.nonzero(cells == width)[0]
             self.widths[width] = own, _unit(vectors[own]).astype(np.float32), np.linalg.norm(vectors[own], axis=1)
 
-    def candidates(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, int, float]]:
+    def candidates(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
         """Document, first word, query and cosine of all passages near an item in the latent space or holding most of it, nearest first.
 
         Documents lie on a row of cells of ``STRIDE`` words, with as many empty
@@ -239,7 +238,7 @@ class Finder:
         """
         lead = WIDTH // STRIDE - 1
         begins = np.cumsum([0, *(lead + len(own) // STRIDE + 1 for own in docs)])
-        numbers = [self.items.numbers(own) for own in docs]
+        numbers = [self.items.features[own] for own in docs]
         hits = [np.nonzero(n >= 0)[0] for n in numbers]
         feature = np.concatenate([n[h] for n, h in zip(numbers, hits)])
         if not len(feature):
@@ -263,16 +262,16 @@ class Finder:
             doc = int(np.searchsorted(begins, at[k], side="right")) - 1
             yield doc, int(at[k] - begins[doc] - lead) * STRIDE, int(query[k]), float(cosine[k])
 
-    def found(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, float, float]]:
+    def found(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, float, float]]:
         """Document, item, cosine and share of its words, for every item that a document contains."""
         done = set()
         for doc, start, query, cosine in self.candidates(docs):
             item, offset = self.queries[query]
             if (doc, item) in done:
                 continue
-            words, answer = self.items.words[item], self.items.answers[item]
+            words, answer = self.words[item], self.answers[item]
             start = start - offset
-            place = docs[doc][max(0, start - STRIDE - len(words) // 4) : max(0, start + WIDTH + len(words))]
+            place = docs[doc][max(0, start - STRIDE - len(words) // 4) : max(0, start + WIDTH + len(words))].tolist()
             if sum(map(set(place).__contains__, words)) < SHARE * len(words):  # no order can make up for missing words
                 continue
             share = longest_common(words, place) / len(words)
@@ -281,14 +280,11 @@ class Finder:
                 yield doc, item, cosine, share
 
 
-def _search(source, key: str, text: str):
+def _search(source):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = Finder(Items(*source.value))
-        for pdf in batches:
-            keys, at, rows = pdf[key].tolist(), 0, []
-            for some in slices(pdf[text]):
-                rows += [(keys[at + doc], finder.items.ids[item], cosine, share) for doc, item, cosine, share in finder.found([words_of(t) for t in some])]
-                at += len(some)
+        for ids, docs in _groups(batches):
+            rows = [(ids[doc], finder.items.ids[item], cosine, share) for doc, item, cosine, share in finder.found(docs)]
             yield pd.DataFrame(rows, columns=["id", "item", "cosine", "share"])
 
     return search
@@ -309,18 +305,28 @@ def find_contamination(
     """
     id_type, item_type = docs.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
     size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    blocks, found = max(1, -(-size // BLOCK_BYTES)), []
+    blocks, found, context = max(1, -(-size // BLOCK_BYTES)), [], docs.sparkSession.sparkContext
     for k in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64(item, item_text), F.lit(blocks)) == k)
-        if (items := read_items(part, item, item_text, answer)).ids:
-            items = find_directions(docs, weigh_words(docs, items, text), text)
-            source = docs.sparkSession.sparkContext.broadcast(items.fields())
-            found.append(docs.select(key, text).mapInPandas(_search(source, key, text), f"id {id_type}, item {item_type}, cosine double, share double"))
+        items, every = read_items(part, item, item_text, answer)
+        if items.ids:
+            # Texts are read once and leave the numbers of their words, 0 for those outside of the benchmark.
+            words = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInPandas(_read(context.broadcast(every)), f"id {id_type}, words binary")
+            items = find_directions(read := pin(words), weigh_words(read, items, len(every) + 1))
+            found.append(read.mapInPandas(_search(context.broadcast(items.fields())), f"id {id_type}, item {item_type}, cosine double, share double"))
     if not found:
         return docs.sparkSession.createDataFrame([], f"{key} {id_type}, {item} {item_type}, cosine double, share double")
     return reduce(DataFrame.union, found).withColumnsRenamed({"id": key, "item": item})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those that contain an item of the benchmark (columns ``item_id`` and ``text``)."""
-    return docs.join(find_contamination(docs, benchmark, key, text).select(key).distinct(), key, "left_anti")
+    """``docs`` without those that contain an item of the benchmark (columns ``item_id`` and ``text``).
+
+    Each row is judged by its own text: rows without id go or stay like
+    others, and of two texts under one id only the one with an item goes. Of
+    repeated rows all go or all stay. Null and empty texts stay.
+    """
+    name = "_".join([*docs.columns, "mark"])  # longer than any column's name
+    marked = docs.withColumn(name, F.concat_ws("/", F.sha2(text, 256), key))
+    leaks = find_contamination(marked, benchmark, name, text).select(name).distinct()
+    return marked.join(leaks, name, "left_anti").drop(name)
