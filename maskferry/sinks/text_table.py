@@ -66,7 +66,7 @@ class TargetMismatch(RuntimeError):
 
 
 def append_csv(df: DataFrame, path: str) -> None:
-    """Append ``df`` (all-string columns) to ``path`` as headerless delimited text."""
+    """Append ``df`` (all-string columns) to the folder ``path`` as headerless delimited text."""
     bad = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.StringType)]
     if bad:
         raise TypeError(f"append_csv writes string columns only; stringify first: {bad}")
@@ -75,10 +75,10 @@ def append_csv(df: DataFrame, path: str) -> None:
     df.write.mode("append").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a folder written by ``append_csv`` back, all columns strings."""
+def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str], parts: bool = False) -> DataFrame:
+    """Read a folder written by ``append_csv`` back, all columns strings; with ``parts`` also the folders in it."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, recursiveFileLookup=parts).csv(path)
 
 
 def _ident(name: str) -> str:

@@ -35,8 +35,8 @@ CSV_FILE_OPTIONS = {
 }
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under ``path``: file_name (its full path), line_no from 1, line (without its line feed).
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every line of the files under ``path`` (or several paths): file_name (its full path), line_no from 1, line (without its line feed).
 
     Large files are read in several splits. A line's number is its place in
     its split plus the lines of the splits before, counted in a first, narrow

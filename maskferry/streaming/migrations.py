@@ -1,11 +1,11 @@
 """Migrations as restartable Structured Streaming queries.
 
-Progress lives in a checkpoint folder and the output goes through Spark's
-file sink, whose commit log (``_spark_metadata``) makes each micro-batch
-land exactly once: a query stopped or killed at any point restarts from its
-checkpoint, re-runs at most the unfinished batch, and readers of the target
-folder see only committed files. (A folder fed by a stream is read through
-that log, so it must not also receive plain batch appends.)
+Progress lives in a checkpoint folder, and every micro-batch lands exactly
+once: through the commit log of Spark's file sink (``stream_migrate``; its
+target is read through that log, so it must not also receive plain batch
+appends), or by giving a finished batch its place in one step (see
+``sinks.batches``). A query stopped or killed at any point restarts from its
+checkpoint and re-runs at most the unfinished batch.
 
 Each run here uses ``availableNow``: it processes what has arrived, in
 arrival order, and stops -- the shape of a scheduled incremental job. The
@@ -15,29 +15,34 @@ same queries run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from maskferry.functions.csv_file import file_records
 from maskferry.functions.names import resolve
 from maskferry.operators import service_log
 from maskferry.operators.columns import plain_then_sensitive
-from maskferry.plans.exports import export_output_columns, protect_exports
+from maskferry.plans.exports import export_output_columns, parse_exports, protect_exports
 from maskferry.plans.pipelines import check_target, protected_output, Protector, Target
 from maskferry.session import join_path
+from maskferry.sinks.batches import append_once, folder_exists, run_batches
 from maskferry.sinks.text_table import (
     CSV_WRITE_OPTIONS,
+    append_csv,
     describe_table,
     read_csv_folder,
     register_external_table,
 )
+from maskferry.sources.csv_files import read_lines
 from maskferry.sources.csv_lines import EXPORT_COLUMNS
 
 
+# Files that a batch takes at most, where their paths pass through the driver.
+FILES = 1000
+
+
 def _pace(files_per_batch: int | None) -> dict[str, int]:
     """Reader options for at most so many files per micro-batch; all that are there, if None."""
     return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
@@ -92,44 +97,6 @@ def stream_migrate(
     return read_csv_folder(spark, target.path, order)
 
 
-_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("first_line", T.LongType()),
-        T.StructField("last_line", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("raw", T.StringType()),
-        T.StructField("names", T.ArrayType(T.StringType())),
-        T.StructField("values", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def _explode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for name, content in zip(pdf["file_name"].tolist(), pdf["value"].tolist()):
-            names, records = file_records(content or "")
-            for first, last, kind, reason, raw, values in records:
-                rows.append((name, first, last, kind, reason, raw, names, values))
-        yield pd.DataFrame(rows, columns=_FILE_SCHEMA.fieldNames())
-
-
-def export_file_records(files: DataFrame) -> DataFrame:
-    """Whole files ``(file_name, value)`` to one row per record (see ``functions.csv_file``)."""
-    return files.mapInPandas(_explode_files, _FILE_SCHEMA)
-
-
-def _to_columns(records: DataFrame) -> DataFrame:
-    def pick(name: str):
-        pos = F.array_position(F.col("names"), F.lit(name))
-        return F.when(pos > 0, F.try_element_at(F.col("values"), pos.cast("int"))).alias(name)
-
-    good = records.where(F.col("kind") == "good")
-    return good.select("file_name", F.col("first_line").alias("record_line"), *[pick(c) for c in EXPORT_COLUMNS])
-
-
 def stream_ingest_exports(
     spark: SparkSession,
     landing: str,
@@ -137,45 +104,39 @@ def stream_ingest_exports(
     protect: Protector,
     target: Target,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES,
 ) -> DataFrame:
     """Protect and append each new CSV export file under ``landing`` exactly once.
 
-    A file is one unit: it is read whole, parsed by its own header, and its
-    good records appended under ``target.path``; the places of its bad
-    records go to ``<target.path>_quarantine``. ``file_name`` is the file's
-    path below ``landing``. Returns the target folder as read back.
+    The stream only finds new files, at most ``files_per_batch`` at a time.
+    Their lines are then parsed like any other exports (see
+    ``sources.csv_lines``), a huge file by many tasks, and each batch gets
+    its place in ``target.path`` as a whole; the places of bad records go to
+    ``<target.path>_quarantine``. ``file_name`` is the file's path below
+    ``landing``. Returns the target folder as read back.
     """
     names = resolve(sensitive, EXPORT_COLUMNS)
-    root = landing.rstrip("/") + "/"
+    root = re.sub("^[a-z]+:/*", "", landing.rstrip("/")) + "/"
+    # Only the paths are selected, so the files' content is not read here.
     files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
         .options(**_pace(files_per_batch))
         .load(landing)
-        .select(F.col("value"), F.col("_metadata.file_path").alias("path"))
+        .select("path")
     )
-    root_text = re.sub(r"^[a-z]+:/*", "", root).lstrip("/")
-    path = F.regexp_replace(F.col("path"), "^[a-z]+:/*", "")
-    files = files.select(F.regexp_replace(path, "^\\Q" + root_text + "\\E", "").alias("file_name"), "value")
-    records = export_file_records(files)
-    good = protect_exports(_to_columns(records), names, protect)
-    bad = records.where(F.col("kind") == "bad").select(
-        "file_name", F.col("first_line").cast("string"), F.col("last_line").cast("string"), "reason"
-    )
-    quarantine = target.path + "_quarantine"
-    for frame, path, name in [(good, target.path, "records"), (bad, quarantine, "quarantine")]:
-        query = (
-            frame.writeStream.format("csv")
-            .options(**CSV_WRITE_OPTIONS)
-            .option("checkpointLocation", join_path(checkpoint, name))
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start(path)
-        )
-        _run(query)
-    back = read_csv_folder(spark, target.path, export_output_columns(names))
+
+    def ingest(batch: DataFrame, name: str) -> None:
+        if not (paths := [r.path for r in batch.collect()]):
+            return
+        below = F.substring_index(F.col("file_name"), root.lstrip("/"), -1)
+        good, bad = parse_exports(read_lines(spark, paths).withColumn("file_name", below))
+        append_once(spark, target.path + "_quarantine", name, lambda path: append_csv(bad, path))
+        append_once(spark, target.path, name, lambda path: append_csv(protect_exports(good, names, protect), path))
+
+    run_batches(files, join_path(checkpoint, "files"), ingest)
+    back = read_csv_folder(spark, target.path, export_output_columns(names), parts=True)
     return back.withColumn("record_line", F.col("record_line").cast("bigint"))
 
 
@@ -186,25 +147,26 @@ def stream_validate_responses(
     schema: T.StructType,
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES,
 ) -> DataFrame:
     """Validate replies arriving as parquet files under ``responses``, each response_id once.
 
-    Repeats are dropped by a streaming deduplication on response_id whose
-    state survives restarts in the checkpoint, however late a repeat comes.
-    That state keeps every response_id seen, spread over the shuffle
-    partitions; for large logs run the session with the RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
-    ``requests`` is a static lookup. Verdicts go to parquet under ``output``.
+    A reply whose verdict is already written is dropped, however late the
+    repeat comes: each batch is compared with the ids in ``output``, so the
+    stream keeps no state that could grow. ``requests`` is a static lookup.
+    Verdicts go to parquet under ``output``, each batch as a whole.
     """
     stream = spark.readStream.schema(schema).options(**_pace(files_per_batch)).parquet(responses)
-    verdicts = service_log.validate_responses(requests, stream)
-    query = (
-        verdicts.writeStream.format("parquet")
-        .option("checkpointLocation", join_path(checkpoint, "verdicts"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(output)
-    )
-    _run(query)
-    return spark.read.parquet(output)
+    verdicts = T.StructType([T.StructField(c, T.LongType()) for c in ("response_id", "request_id")] + [T.StructField("verdict", T.StringType())])
+
+    def written() -> DataFrame:
+        return spark.read.schema(verdicts).option("recursiveFileLookup", "true").parquet(output)
+
+    def validate(batch: DataFrame, name: str) -> None:
+        found = service_log.validate_responses(requests, batch)
+        if folder_exists(spark, output):
+            found = found.join(written().select("response_id"), "response_id", "left_anti")
+        append_once(spark, output, name, lambda path: found.write.parquet(path))
+
+    run_batches(stream, join_path(checkpoint, "replies"), validate)
+    return written()

@@ -119,3 +119,20 @@ def test_jobs_match_sql(spark, sf001, job):
     from tests.compare import assert_same
 
     assert_same(getattr(export_jobs, job)(spark, sf001), sf001, getattr(export_jobs, job.upper() + "_SQL"))
+
+
+def test_kinds_of_records(spark):
+    # made-up export for the test
+    content = ["id,first_name\r", '1,"Ann', 'Marie"\r', "\r", "id,FIRST_NAME\r", "2\r", '5" pipe,x', "6,x\r\r", '3,"open\r']
+    lines = spark.createDataFrame([("f", k + 1, line) for k, line in enumerate(content)], "file_name string, line_no bigint, line string")
+    found = sorted(tuple(r) for r in csv_lines.classify_records(lines).select("first_line", "last_line", "kind", "reason", "values").collect())
+    assert found == [
+        (1, 1, "header", None, ["id", "first_name"]),
+        (2, 3, "good", None, ["1", "Ann\nMarie"]),
+        (4, 4, "blank", None, [None]),
+        (5, 5, "repeated_header", None, ["id", "FIRST_NAME"]),
+        (6, 6, "bad", "field_count", ["2"]),
+        (7, 7, "good", None, ['5" pipe', "x"]),
+        (8, 8, "good", None, ["6", "x\r"]),
+        (9, 9, "bad", "unclosed_quote", [None]),
+    ]

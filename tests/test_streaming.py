@@ -1,6 +1,7 @@
 import collections
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from maskferry.functions.service import DigestService, ServiceContext
@@ -70,5 +71,36 @@ def test_export_files_each_once(spark, tmp_path):
     assert sorted((r.file_name, r.record_line) for r in got.collect()) == [
         ("exports/a.csv", 2), ("exports/b.csv", 2), ("exports/b.csv", 4)
     ]
-    bad = spark.read.csv(target.path + "_quarantine").collect()
+    bad = spark.read.option("recursiveFileLookup", "true").csv(target.path + "_quarantine").collect()
     assert [(r[0], r[1], r[3]) for r in bad] == [("exports/a.csv", "4", "field_count")]
+
+
+def test_large_export_survives_a_stop(spark, tmp_path):
+    """One file is read in many splits; the first attempts fail before and after its batch was written."""
+    # made-up export for the test, with quotes inside fields and a carriage return that belongs to a value
+    rows = [f'{k},u{k}@x,"Ann ""A""\nMarie"' if k % 7 == 0 else f'{k},5" pipe,x\r\r' if k % 7 == 1 else f"{k},u{k}@x,Bo" for k in range(4000)]
+    landing, checkpoint = tmp_path / "landing", str(tmp_path / "ck")
+    landing.mkdir()
+    (landing / "big.csv").write_text("id,email_address,first_name\n" + "\n".join(rows) + "\n", newline="")
+    target, service = Target(str(tmp_path / "lake"), "stream_db", "big_enc"), remote(ServiceContext("7", "0", "profile_export"), DigestService())
+
+    def broken(df, columns):
+        raise RuntimeError("no service")
+
+    def ingest(protect):
+        return stream_ingest_exports(spark, str(landing), "email_address,first_name", protect, target, checkpoint)
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        with pytest.raises(RuntimeError, match="no service"):
+            ingest(broken)
+        first = _bag(ingest(service))
+        for commit in list((tmp_path / "ck" / "files" / "commits").iterdir()):
+            commit.rename(tmp_path / commit.name)  # as if the stop had come before the batch was marked as done
+        assert _bag(ingest(service)) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    text = spark.createDataFrame([("big.csv", k + 1, line) for k, line in enumerate(["id,email_address,first_name", *"\n".join(rows).split("\n")])], "file_name string, line_no bigint, line string")
+    want = protect_exports(csv_lines.parse_csv_exports(text), ["email_address", "first_name"], service)
+    assert first == _bag(want.withColumn("record_line", F.col("record_line").cast("bigint"))) and sum(first.values()) == 4000
