@@ -7,14 +7,13 @@ value published -- is observed while the rows are written, so neither the
 source nor the target is read for it, and appended to a small marks table
 next to the target.
 
-``merge_into_current`` keeps one protected row per key in a table bucketed
-by the key: the load is reduced to its newest version per key (combined
-map-side, so a key with many versions is cheap), shuffled into the target's
-buckets and joined with the stored snapshot bucket by bucket, so the stored
-rows are never shuffled. The result is written as a new bucketed snapshot
-and the table is pointed at it. Merging the same load twice changes
-nothing. Each merge rewrites the snapshot (copy on write); earlier
-snapshots stay in place for readers still using them.
+``merge_into_current`` keeps one protected row per key. A merge only adds
+the load's newest version of each key to a table of versions, so it writes
+as much as the load holds, however large the target is. The target is a view
+that picks each key's newest version. The table of versions is bucketed by
+the key, so the view reads it bucket by bucket without a shuffle. After
+``COMPACT`` merges the versions are written anew, one per key; earlier files
+stay in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -32,7 +31,10 @@ from maskferry.functions.names import resolve
 from maskferry.operators.columns import plain_then_sensitive, stringify
 from maskferry.plans.pipelines import Protector, Target, protected_output, publish
 from maskferry.session import join_path
-from maskferry.sinks.text_table import describe_table
+from maskferry.sinks.views import create_view_over, quoted, quoted_name, stored_table
+
+# Merges after which the table of versions is written anew.
+COMPACT = 16
 
 _MARKS = T.StructType(
     [
@@ -114,77 +116,67 @@ def merge_into_current(
     protect: Protector,
     target: Target,
     buckets: int | None = None,
+    compact: int = COMPACT,
 ) -> DataFrame:
-    """Merge ``load`` into the current-state table ``target`` (one row per ``key``); return it.
+    """Merge ``load`` into the current-state view ``target`` (one row per ``key``); return it.
 
     A loaded version replaces the stored one only if it is newer by
     ``newest_by`` (NULL oldest); among equally new versions the greater row
-    wins, so the result does not depend on order. The target holds
-    protected text columns, plain columns in source order, then the
-    sensitive ones.
-
-    The target is bucketed by ``key`` (``buckets`` files per snapshot,
-    fixed when the table is created). A merge reduces the load to its newest
-    version per key, shuffles only that into the target's buckets, joins it
-    with the stored snapshot bucket by bucket -- the stored rows are not
-    shuffled -- and writes the next snapshot.
+    wins, so the result does not depend on order, and merging a load twice
+    changes nothing. The target holds protected text columns, plain columns
+    in source order, then the sensitive ones.
+
+    ``buckets`` is the number of files that a merge writes at most, fixed by
+    the first one.
     """
     names = resolve(sensitive, load.columns)
     order = plain_then_sensitive(load, names)
-    rest = [c for c in order if c != key and c not in newest_by]
+    versions = f"{target.name}_versions"
 
-    def rank(prefix: str = "") -> Column:
-        return F.struct(
-            *[F.col(prefix + c).cast("timestamp_ntz").alias(f"k_{c}") for c in newest_by],
-            *[F.col(prefix + c).alias(c) for c in list(newest_by) + rest],
-        )
-
-    def unpacked(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(key) if c == key else F.col("v").getField(c).alias(c) for c in order])
+    def newest(relation: str) -> str:
+        """SQL for the newest row of each key."""
+        first = [f"cast({quoted_name(c)} AS timestamp_ntz) AS {quoted_name('by_' + c)}" for c in newest_by]
+        rest = [quoted_name(c) for c in [*newest_by, *(c for c in order if c != key and c not in newest_by)]]
+        columns = ", ".join(quoted_name(c) if c == key else f"newest.{quoted_name(c)}" for c in order)
+        return f"SELECT {columns} FROM (SELECT {quoted_name(key)}, max(struct({', '.join(first + rest)})) AS newest FROM {relation} GROUP BY {quoted_name(key)})"
 
     # Only the newest version of each key is sent to be protected.
-    latest = unpacked(stringify(load).groupBy(key).agg(F.max(rank()).alias("v")))
-    newest = protected_output(latest, names, protect).select(key, rank().alias("v"))
-    existing = describe_table(spark, target.name)
-    if existing is None:
-        best = newest
-        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    else:
-        stored = spark.table(target.name).select(key, rank().alias("s"))
-        joined = stored.join(newest, key, "full_outer")
-        best = joined.select(
-            key,
-            F.when(F.col("s").isNull(), F.col("v"))
-            .when(F.col("v").isNull(), F.col("s"))
-            .otherwise(F.greatest("s", "v"))
-            .alias("v"),
-        )
-        count = None
-    current = unpacked(best)
-    snapshot = join_path(target.path, f"v-{uuid.uuid4().hex[:12]}")
-    _write_snapshot(spark, current, key, target, snapshot, count)
-    return spark.table(f"`{target.database}`.`{target.table}`")
-
-
-def _write_snapshot(
-    spark: SparkSession, current: DataFrame, key: str, target: Target, snapshot: str, buckets: int | None
-) -> None:
-    """Write ``current`` as the target's next bucketed snapshot and point the table at it."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.database}`")
-    full = f"`{target.database}`.`{target.table}`"
-    if buckets is not None:
-        current.write.bucketBy(buckets, key).sortBy(key).format("parquet").option("path", snapshot).saveAsTable(
-            f"{target.database}.{target.table}"
-        )
-        return
-    spec = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
-    info = {r.col_name: r.data_type for r in spec}
-    count = int((info.get("Num Buckets") or "0").strip() or 0)
-    staging = f"{target.table}__next_{uuid.uuid4().hex[:8]}"
-    current.write.bucketBy(count, key).sortBy(key).format("parquet").option("path", snapshot).saveAsTable(
-        f"{target.database}.{staging}"
-    )
-    spark.sql(f"DROP TABLE `{target.database}`.`{staging}`")
-    literal = "'" + snapshot.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    spark.sql(f"ALTER TABLE {full} SET LOCATION {literal}")
-    spark.catalog.refreshTable(f"{target.database}.{target.table}")
+    new = protected_output(spark.sql(newest("{load}"), load=stringify(load)), names, protect)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(target.database)}")
+    first = stored_table(spark, target.name) is None
+    count = buckets or partitions if first else _bucket_count(spark, versions)
+    if count != partitions:  # rows must lie in as many partitions as there are buckets, so that each bucket gets one file
+        new = new.repartition(count, key)
+    if first:
+        _write_buckets(new, key, versions, _new_folder(target), count)
+        create_view_over(spark, target.name, versions, newest(quoted(versions)))
+        return spark.table(quoted(target.name))
+    new.write.insertInto(versions)
+    spark.catalog.refreshTable(versions)
+    if len(spark.table(quoted(versions)).inputFiles()) > compact * count:
+        _compact(spark, target, key, versions, count)
+    return spark.table(quoted(target.name))
+
+
+def _new_folder(target: Target) -> str:
+    return join_path(target.path, f"v-{uuid.uuid4().hex[:12]}")
+
+
+def _bucket_count(spark: SparkSession, table: str) -> int:
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").collect()}
+    return int(info["Num Buckets"])
+
+
+def _write_buckets(df: DataFrame, key: str, table: str, path: str, buckets: int) -> None:
+    df.write.bucketBy(buckets, key).sortBy(key).format("parquet").option("path", path).saveAsTable(table)
+
+
+def _compact(spark: SparkSession, target: Target, key: str, versions: str, buckets: int) -> None:
+    """Write the newest versions alone to a new folder and point the table of versions at it."""
+    path, staging = _new_folder(target), f"{versions}_{uuid.uuid4().hex[:8]}"
+    _write_buckets(spark.table(quoted(target.name)), key, staging, path, buckets)
+    spark.sql(f"DROP TABLE {quoted(staging)}")
+    literal = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"ALTER TABLE {quoted(versions)} SET LOCATION {literal}")
+    spark.catalog.refreshTable(versions)

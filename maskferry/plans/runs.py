@@ -10,6 +10,8 @@ that finds one fails its target check instead.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from maskferry.functions.service import DigestService, ServiceContext
 from maskferry.plans.pipelines import Target
 from maskferry.session import fresh_dir, join_path, shared_dir
 from maskferry.sinks.text_table import describe_table
+from maskferry.sinks.views import quoted, stored_table
 from maskferry.sources.tables import read_table
 
 # The profile table's sensitive columns and the service context of its runs.
@@ -32,15 +35,23 @@ def stand_in_service() -> DigestService:
     return DigestService()
 
 
+def _below(path: str, folder: str) -> bool:
+    """Whether ``path`` lies in ``folder``; ways to write a local path do not matter."""
+    path, folder = (re.sub("^file:/+", "/", p).rstrip("/") + "/" for p in (path, folder))
+    return path.startswith(folder)
+
+
 def release_own_table(spark: SparkSession, table: str) -> None:
     """Drop the catalog entry of ``table`` if one of these jobs registered it earlier."""
-    existing = describe_table(spark, table)
-    if existing is None:
+    if not spark.catalog.tableExists(quoted(table)):
         return
-    runs = join_path(shared_dir(spark), "runs").split(":", 1)[-1].lstrip("/")
-    if runs and runs in existing["location"]:
-        database, name = table.split(".")
-        spark.sql(f"DROP TABLE `{database}`.`{name}`")
+    existing = None if stored_table(spark, table) else describe_table(spark, table)
+    if stored := stored_table(spark, table):  # a view over another table goes with it
+        release_own_table(spark, stored)
+        if describe_table(spark, stored) is None:
+            spark.sql(f"DROP VIEW {quoted(table)}")
+    elif _below(existing["location"], join_path(shared_dir(spark), "runs")):
+        spark.sql(f"DROP TABLE {quoted(table)}")
 
 
 def run_target(spark: SparkSession, database: str, table: str, job: str) -> Target:

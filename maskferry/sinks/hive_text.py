@@ -8,18 +8,18 @@ is written ``\\\\N``. Every value comes back as it went in.
 With a Hive-enabled session the table is declared with Hive DDL
 (``ROW FORMAT DELIMITED ... ESCAPED BY``) and filled with ``insertInto``.
 Without one, the same bytes are written by Spark's text writer from
-built-in string functions, the table is declared as a plain text table,
-and reading decodes each line (a small per-line helper in a pandas UDF).
+built-in string functions to a table of lines, and the table itself is a
+view that takes the lines apart, again by built-in functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from maskferry.sinks.views import create_view_over, quoted, quoted_name, stored_table
 
 NULL_TEXT = "\\N"
 
@@ -42,53 +42,27 @@ def encode_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *[escape_value(F.col(f"`{c}`")) for c in df.columns]).alias("value"))
 
 
-def decode_line(line: str) -> list[str | None]:
-    """Fields of one escaped line; ``\\N`` alone is NULL."""
-    fields: list[str | None] = []
-    buf: list[str] = []
-    raw_start = 0
-    i, n = 0, len(line)
-    while i < n:
-        ch = line[i]
-        if ch == "\\" and i + 1 < n:
-            nxt = line[i + 1]
-            buf.append("\n" if nxt == "n" else "\r" if nxt == "r" else nxt)
-            i += 2
-            continue
-        if ch == ",":
-            fields.append(None if line[raw_start:i] == NULL_TEXT else "".join(buf))
-            buf = []
-            raw_start = i + 1
-        else:
-            buf.append(ch)
-        i += 1
-    fields.append(None if line[raw_start:] == NULL_TEXT else "".join(buf))
-    return fields
-
-
-def _decoder(columns: Sequence[str]):
-    width = len(columns)
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+# A field: neither separator nor backslash, or a backslash and what it escapes.
+_FIELDS = r"regexp_extract_all(concat(value, ','), r'(?s)((?:[^,\\]++|\\.)*+),', 1)"
+# Between doubled backslashes every other one begins an escape.
+_TEXT = (
+    r"array_join(transform(split(field, r'\\\\'), part -> "
+    r"replace(replace(replace(part, r'\,', ','), r'\n', chr(10)), r'\r', chr(13))), r'\')"
+)
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for lines in batches:
-            rows = [decode_line(v) for v in lines.tolist()]
-            bad = [len(r) for r in rows if len(r) != width]
-            if bad:
-                raise ValueError(f"text table line has {bad[0]} fields, expected {width}")
-            yield pd.DataFrame(rows, columns=list(columns)) if rows else pd.DataFrame(columns=list(columns))
 
-    return F.pandas_udf(decode, schema).asNondeterministic()
+def decoding_select(columns: Sequence[str], lines: str) -> str:
+    """SQL that reads escaped ``value`` lines from the relation ``lines`` as string ``columns``."""
+    width = len(columns)
+    checked = f"if(size(fields) = {width}, fields, raise_error(concat('text table line has ', size(fields), ' fields, expected {width}')))"
+    texts = rf"transform({checked}, field -> if(field = r'\N', NULL, {_TEXT}))"
+    named = ", ".join(f"texts[{k}] AS {quoted_name(c)}" for k, c in enumerate(columns))
+    return f"SELECT {named} FROM (SELECT {texts} AS texts FROM (SELECT {_FIELDS} AS fields FROM {lines}))"
 
 
 def read_hive_text(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Decode a DataFrame of escaped ``value`` lines into string ``columns``."""
-    decoded = lines.select(_decoder(columns)(F.col("value")).alias("r"))
-    return decoded.select(*[F.col("r").getField(c).alias(c) for c in columns])
-
-
-def _ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return lines.sparkSession.sql(decoding_select(columns, "{lines}"), lines=lines)
 
 
 def _lit(text: str) -> str:
@@ -98,9 +72,9 @@ def _lit(text: str) -> str:
 def create_hive_text_table(spark: SparkSession, table: str, path: str, columns: Sequence[str]) -> None:
     """Declare the all-string escaped text table ``db.table`` at ``path`` (before any insert)."""
     database, name = table.split(".")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
-    full = f"{_ident(database)}.{_ident(name)}"
-    cols = ", ".join(f"{_ident(c)} STRING" for c in columns)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}")
+    full = f"{quoted_name(database)}.{quoted_name(name)}"
+    cols = ", ".join(f"{quoted_name(c)} STRING" for c in columns)
     if hive_enabled(spark):
         spark.sql(
             f"CREATE TABLE {full} ({cols}) ROW FORMAT DELIMITED FIELDS TERMINATED BY ',' ESCAPED BY '\\\\' "
@@ -108,7 +82,9 @@ def create_hive_text_table(spark: SparkSession, table: str, path: str, columns:
             "TBLPROPERTIES ('serialization.escape.crlf'='true')"
         )
     else:
-        spark.sql(f"CREATE TABLE {full} (value STRING) USING text LOCATION {_lit(path)}")
+        lines = f"{table}_lines"
+        spark.sql(f"CREATE TABLE {quoted(lines)} (value STRING) USING text LOCATION {_lit(path)}")
+        create_view_over(spark, table, lines, decoding_select(columns, quoted(lines)))
 
 
 def insert_hive_text(df: DataFrame, table: str) -> None:
@@ -117,11 +93,4 @@ def insert_hive_text(df: DataFrame, table: str) -> None:
     if hive_enabled(spark):
         df.write.insertInto(table)
     else:
-        encode_lines(df).write.insertInto(table)
-
-
-def read_hive_text_table(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    """The table's rows as string ``columns``."""
-    if hive_enabled(spark):
-        return spark.table(table)
-    return read_hive_text(spark.table(table), columns)
+        encode_lines(df).write.insertInto(stored_table(spark, table))

@@ -3,13 +3,13 @@ import subprocess
 import sys
 import textwrap
 
+import pytest
+
 from maskferry.sinks.hive_text import (
     create_hive_text_table,
-    decode_line,
     encode_lines,
     insert_hive_text,
     read_hive_text,
-    read_hive_text_table,
 )
 
 AWKWARD = [None, "", "\\N", "a,b", "l1\nl2", " p ", 'q"q', "b\\s", "x\r\ny", "\\", "Zoë", "\r", "\t", "\\\\N,"]
@@ -19,8 +19,11 @@ def _rows():
     return [(str(i), v, "z") for i, v in enumerate(AWKWARD)]
 
 
-def test_decode_line():
-    assert decode_line("1,\\N,a\\,b,l1\\nl2,\\\\N,") == ["1", None, "a,b", "l1\nl2", "\\N", ""]
+def test_decoded_line(spark):
+    lines = spark.createDataFrame([("1,\\N,a\\,b,l1\\nl2,\\\\N,",)], "value string")
+    assert list(read_hive_text(lines, list("abcdef")).first()) == ["1", None, "a,b", "l1\nl2", "\\N", ""]
+    with pytest.raises(Exception, match="6 fields, expected 2"):
+        read_hive_text(lines, ["a", "b"]).collect()
 
 
 def test_fallback_table_round_trip(spark, tmp_path):
@@ -28,8 +31,9 @@ def test_fallback_table_round_trip(spark, tmp_path):
     create_hive_text_table(spark, "hive_text_test.t", str(tmp_path / "t"), df.columns)
     insert_hive_text(df, "hive_text_test.t")
     insert_hive_text(df, "hive_text_test.t")
-    back = sorted(tuple(r) for r in read_hive_text_table(spark, "hive_text_test.t", df.columns).collect())
+    back = sorted(tuple(r) for r in spark.table("hive_text_test.t").collect())
     assert back == sorted(_rows() * 2)
+    assert spark.sql("SELECT v FROM hive_text_test.t WHERE k = '3'").distinct().first().v == "a,b"
 
 
 HIVE_WRITER = textwrap.dedent(

@@ -60,10 +60,27 @@ def test_merge_does_not_shuffle_stored_rows(spark, sf001, tmp_path):
     profiles = spark.read.parquet(f"{sf001}/profiles.parquet")
     target = Target(str(tmp_path / "lake"), "merge_plan_db", "current")
     protect = remote(CTX, DigestService())
-    merge_into_current(spark, profiles.limit(100), "id", ["updated_at", "extracted_at"], "email_address", protect, target, buckets=8)
-    stored = spark.table("merge_plan_db.current")
-    load = profiles.groupBy(F.col("id").cast("string").alias("id")).agg(F.max("extracted_at").alias("x"))
-    plan = stored.join(load, "id", "full_outer")._jdf.queryExecution().executedPlan().toString()
-    scan_line = [line for line in plan.splitlines() if "merge_plan_db.current" in line][0]
-    below_stored = plan[plan.index(scan_line) - 200 : plan.index(scan_line)]
-    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange" not in below_stored
+    for load in (profiles.limit(100), profiles.limit(50)):
+        current = merge_into_current(spark, load, "id", ["updated_at", "extracted_at"], "email_address", protect, target, buckets=8)
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_merges_write_little_until_they_are_compacted(spark, sf001, tmp_path):
+    profiles = spark.read.parquet(f"{sf001}/profiles.parquet").dropDuplicates(["id"])
+    target = Target(str(tmp_path / "lake"), "merge_size_db", "current")
+    protect = remote(CTX, DigestService())
+
+    def merge(load):
+        merge_into_current(spark, load, "id", ["updated_at", "extracted_at"], "email_address", protect, target, buckets=4, compact=3)
+        return {p: p.stat().st_size for p in (tmp_path / "lake").rglob("*.parquet")}
+
+    before = merge(profiles)
+    changed = profiles.orderBy("id").limit(10).withColumn("updated_at", F.expr("timestamp_ntz'2027-01-01'")).withColumn("city", F.lit("moved"))
+    after = merge(changed)
+    assert sum(size for p, size in after.items() if p not in before) < sum(before.values()) / 20
+    for _ in range(3):
+        merge(changed)
+    assert len({p.parent for p in merge(changed)}) == 2  # written anew once, and the first folder
+    stored = spark.table("merge_size_db.current")
+    assert stored.count() == profiles.count() and stored.where("city = 'moved'").count() == 10
+    assert spark.table("merge_size_db.current_versions").count() < profiles.count() + 40
