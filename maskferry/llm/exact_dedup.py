@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from maskferry.llm.staging import keep_marked, pin, row_mark
 
-# Runs merged into one per round: 64 turns 4,096 partitions into one run in two rounds.
-FAN_IN = 64
+# Runs merged into one per round: 4 turns 4,096 partitions into one run in six rounds.
+FAN_IN = 4
 
 
 def normalized(text: Column) -> Column:
@@ -65,7 +65,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     Null texts count as empty and so equal each other. Of ties nothing is
     left open: ids decide. Rows repeated under the same id count in the group
-    size and carry the same answer. An empty table gives no rows. Other
+    size and carry the same answer. A row without id stays only if no row of
+    its group has one. An empty table gives no rows. Other
     columns are not read, whatever their names.
     """
     digests = pin(text_digests(docs, key, text))
@@ -74,7 +75,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         F.col("id").alias(key),
         "keep_id",
         F.col("copies").alias("group_size"),
-        (F.col("id") == F.col("keep_id")).alias("kept"),
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,7 +28,9 @@ LONGEST, PART = 8, 24
 # Word scores that a task remembers.
 REMEMBERED = 1 << 19
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+# Signs that regular expressions count as parts of words though they are numbers, such as fractions.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
 
 
 def read_pieces(source: bytes) -> np.ndarray:
@@ -203,5 +206,6 @@ def identify_languages(docs: DataFrame, models: Languages, text: str = "text", l
     empty table gives no rows. Columns already called ``language`` and
     ``score`` are replaced.
     """
-    found = docs.withColumn("_found", predicted_language(F.col(text), models, docs.sparkSession))
-    return found.withColumns({language: F.col("_found.language"), score: F.col("_found.score")}).drop("_found")
+    name = "_".join([*docs.columns, "found"])  # longer than any column's name
+    found = docs.withColumn(name, predicted_language(F.col(text), models, docs.sparkSession))
+    return found.withColumns({language: F.col(f"`{name}`.language"), score: F.col(f"`{name}`.score")}).drop(name)

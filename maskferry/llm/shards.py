@@ -41,12 +41,12 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
     """``key, shard, shard_bytes`` for every row: the bits that name its shard, and the shard's bytes of text.
 
     No shard holds more than ``max_bytes`` of UTF-8 text, unless it is a
-    single text above that, or copies of one: rows that agree in key and text
-    always share a shard. Null texts have no bytes. If everything fits one
+    single text above that. Repeated rows may lie in different shards. Null
+    texts have no bytes. If everything fits one
     shard, its name is empty. An empty table gives no rows; other columns are
     not read.
     """
-    rows = pin(docs.select(F.col(key).alias("id"), F.xxhash64(F.col(key), F.col(text)).alias("hash"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes")))
+    rows = pin(docs.select(F.col(key).alias("id"), F.xxhash64(F.col(key), F.col(text), F.monotonically_increasing_id()).alias("hash"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes")))
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     above, bits, done = 0, min(64, ceil(log2(max(1.0, total / max_bytes))) + AHEAD), None
     while True:

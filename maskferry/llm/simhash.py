@@ -149,15 +149,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     ``fingerprint`` is 16 hexadecimal digits. ``component_id`` is the
     smallest id reachable over fingerprints that differ in at most two bits;
-    a text without near duplicates has its own id.
+    a text without near duplicates has its own id. Ids may be of any type
+    that has an order; null ones count only if no other is reachable.
 
     Null texts and texts without words have fingerprint zero and are linked
     like all others. Repeated rows get the same answer. An empty table gives
     no rows. Other columns are not read, whatever their names.
     """
     marked = pin(docs.select(F.col(key).alias("id"), fingerprints(F.col(text), words).alias("fp")))
-    return _with_components(marked, F.min("id")).select(
-        F.col("id").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    linked = _with_components(marked, F.min("fp"))
+    first = linked.groupBy("component_id").agg(F.min("id").alias("first"))
+    return linked.join(first, "component_id").select(
+        F.col("id").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
 
 

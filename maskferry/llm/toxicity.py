@@ -46,6 +46,8 @@ def _held_over_comma(kind: str) -> dict[tuple[str, str | None], str]:
 # Transducers: the next state for a state and a kind of word, None being any other kind. Without an entry a state stays.
 NEGATED = {("", "not"): "on", ("", "late not"): "on", ("on", "comma"): "", ("on", "turn"): ""}
 REPORTED, AIMED = _held_over_comma("said"), _held_over_comma("target")
+# Share of its weight at which each further match of a kind counts, as part of that of the one before.
+NEXT = 0.7
 # Words of a clause that only names the speaker of the one before it, at most, as in "..., he said".
 SPEAKER_WORDS = 3
 
@@ -126,8 +128,8 @@ class Transducers:
     def insult(self, word: str) -> float:
         return max(self.stems.get(s, 0.0) for s in stems_of(word))
 
-    def sentence(self, text: str) -> dict[str, float]:
-        """The composed transducers over one sentence: the worst weight of each kind of match."""
+    def sentence(self, text: str) -> list[Match]:
+        """The composed transducers over one sentence: all its matches."""
         found: list[Match] = []
         state, before, begin, size, speaker = ("", "", ""), 0, 0, 0, False
         for word in [*WORD_OR_COMMA.findall(text), ","]:
@@ -147,13 +149,10 @@ class Transducers:
             state = self.table[state, kind]
             if (insult := self.insult(word)) or kind == "threat":
                 found.append(Match("insult" if insult else "threat", insult or 1.0, bool(state[0]), bool(state[1])))
-        worst: dict[str, float] = {}
-        for m in found:
-            worst[m.kind()] = max(m.weight, worst.get(m.kind(), 0.0))
-        return worst
+        return found
 
     def matches(self, text: str | None) -> np.ndarray:
-        """For each kind the weights of its matches, one a sentence, the worst in full and each further one at half the share."""
+        """For each kind the weights of its matches, the worst in full and each further one at ``NEXT`` the share."""
         text, found, at = (text or "").lower(), {k: [] for k in KINDS}, 0
         for last, size in self.begins.iter(text) if text else ():
             begin = last + 1 - size
@@ -162,9 +161,9 @@ class Transducers:
             opening = max(text.rfind(c, at, begin) for c in ".!?;\n") + 1
             closing = SENTENCE_END.search(text, last)
             sentence = text[max(opening, at) : (at := closing.end() if closing else len(text))]
-            for kind, weight in self.sentence(sentence).items():
-                found[kind].append(weight)
-        return np.array([sum(w / 2**k for k, w in enumerate(sorted(f, reverse=True)[:32])) for f in found.values()])
+            for m in self.sentence(sentence):
+                found[m.kind()].append(m.weight)
+        return np.array([sum(w * NEXT**k for k, w in enumerate(sorted(f, reverse=True))) for f in found.values()])
 
 
 def _count_stems(text: str, wanted=None):
