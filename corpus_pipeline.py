@@ -4,6 +4,11 @@ Toxic documents go, then exact and near duplicates, then documents that
 contain benchmark items; what is left is tokenized. Every stage takes
 ``(spark, docs, folder)``, the folder holding the other lake tables, and
 works on all that the one before it kept.
+
+Rows are judged by their text: a null one counts as empty, which is neither
+toxic nor a leak. Rows without id are kept like others, and different texts
+under one id each stand for themselves. Of equal texts the smallest id
+stays, of repeated rows one. Empty tables give empty results.
 """
 
 from __future__ import annotations
