@@ -73,7 +73,7 @@ def slices(texts: Iterable[str | None], chars: int = 1 << 21) -> Iterator[list[s
 def sum_over_tasks(df: DataFrame, size: int, array: Callable[[Iterator[pd.DataFrame]], np.ndarray], fan_in: int = 16) -> np.ndarray:
     """The sum of the arrays of ``size`` doubles that ``array`` makes of each task's rows.
 
-    Added in a tree: no task and not the driver gets more than ``fan_in`` of them.
+    Added in a tree: no task gets more than ``fan_in`` of them, and the driver one.
     """
 
     def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,7 +85,7 @@ def sum_over_tasks(df: DataFrame, size: int, array: Callable[[Iterator[pd.DataFr
 
     tasks = (df.select(F.spark_partition_id().alias("run")).agg(F.max("run")).first()[0] or 0) + 1
     found = df.mapInPandas(own, "run int, total binary")
-    while tasks > fan_in:
+    while tasks > 1:
         tasks = -(-tasks // fan_in)
         found = found.groupBy(F.floor(F.col("run") / fan_in)).applyInPandas(add, "run int, total binary")
     return sum((np.frombuffer(r.total) for r in sorted(found.collect())), np.zeros(size))
