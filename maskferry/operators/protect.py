@@ -23,6 +23,7 @@ up as a literal in plan text, logs or errors.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice, zip_longest
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,7 @@ from maskferry.functions.text import text_of
 from maskferry.operators.columns import quote_name, resolve_columns, unused_name
 
 MAX_BATCH_ROWS = 1000
+LONG_VALUE = 256
 
 
 def _chunks(rows: list, batch_rows: int, batch_chars: int | None) -> Iterator[list]:
@@ -55,28 +57,57 @@ def _chunks(rows: list, batch_rows: int, batch_chars: int | None) -> Iterator[li
         yield chunk
 
 
+def protect_distinct(
+    columns: Sequence[list], known: Sequence[dict[str, str]], room: int, send: Callable[[list], list]
+) -> list[list[str | None]]:
+    """The protected values of ``columns``; only values missing from ``known`` are sent, each once.
+
+    ``known`` holds one dictionary per column and keeps its ``room`` values
+    used last. New values of all columns share records, so a request is as
+    full as one of whole rows. Texts over ``LONG_VALUE`` characters are
+    forgotten after their batch: they seldom repeat and would fill the memory.
+    """
+    used = [[v for v in dict.fromkeys(column) if v is not None] for column in columns]
+    new = [[v for v in values if v not in seen] for values, seen in zip(used, known)]
+    tokens = list(zip(*send(list(zip_longest(*new))))) or [()] * len(columns)
+    out = []
+    for column, values, missing, found, seen in zip(columns, used, new, tokens, known):
+        now = dict(zip(missing, found))
+        now = {v: now[v] if v in now else seen.pop(v) for v in values}
+        out.append([None if v is None else now[v] for v in column])
+        seen.update((v, token) for v, token in now.items() if len(v) <= LONG_VALUE)
+        for v in list(islice(seen, max(0, len(seen) - room))):
+            del seen[v]
+    return out
+
+
 def _service_udf(
     names: Sequence[str],
     context: ServiceContext,
     transport: Callable[[str], str],
     batch_rows: int,
     batch_chars: int | None = None,
+    remember: int = 0,
 ):
     keys = [str(i) for i in range(len(names))]
     schema = T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
     names = list(names)
 
+    def send(rows: list) -> list[list[str | None]]:
+        result: list[list[str | None]] = []
+        for chunk in _chunks(rows, batch_rows, batch_chars):
+            result.extend(call_service(transport, names, context, chunk))
+        return result
+
     def protect_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: list[dict[str, str]] = [{} for _ in keys]
         for pdf in batches:
             columns = [pdf[k].tolist() for k in keys]
-            rows = list(zip(*columns))
-            result: list[list[str | None]] = []
-            for chunk in _chunks(rows, batch_rows, batch_chars):
-                result.extend(call_service(transport, names, context, chunk))
-            yield pd.DataFrame(
-                {k: pd.Series([r[i] for r in result], dtype=object) for i, k in enumerate(keys)},
-                columns=keys,
-            )
+            if remember:
+                result = protect_distinct(columns, known, remember, send)
+            else:
+                result = list(zip(*send(list(zip(*columns))))) or [()] * len(keys)
+            yield pd.DataFrame({k: pd.Series(values, dtype=object) for k, values in zip(keys, result)}, columns=keys)
 
     # Nondeterministic on purpose: a filter on a protected column (including
     # the not-null filters Spark infers for join keys) must not be pushed
@@ -101,6 +132,7 @@ def protect_remote(
     transport: Callable[[str], str],
     batch_rows: int = MAX_BATCH_ROWS,
     batch_chars: int | None = None,
+    remember: int = 0,
 ) -> DataFrame:
     """Replace the listed columns of ``df`` in place with the service's tokens (strings).
 
@@ -109,6 +141,11 @@ def protect_remote(
     carries at most ``batch_rows`` records and, if ``batch_chars`` is set,
     about that many characters of values (a single larger record still goes
     alone), for services that limit request size.
+
+    ``remember`` is for services that give equal values of a column equal
+    tokens: each task then keeps up to that many values per column with their
+    tokens and sends a value again only after it was forgotten. Leave it at 0
+    for services with random tokens, where equal tokens would show equal values.
     """
     if not 1 <= batch_rows <= MAX_BATCH_ROWS:
         raise ValueError(f"batch_rows must be between 1 and {MAX_BATCH_ROWS}")
@@ -116,7 +153,7 @@ def protect_remote(
     types = {f.name: f.dataType for f in df.schema.fields}
     packed = F.struct(*[text_of(F.col(quote_name(n)), types[n]).alias(str(i)) for i, n in enumerate(names)])
     tmp = unused_name(df, "protected")
-    udf = _service_udf(names, context, transport, batch_rows, batch_chars)
+    udf = _service_udf(names, context, transport, batch_rows, batch_chars, remember)
     out = df.withColumn(tmp, udf(packed))
     position = {n: i for i, n in enumerate(names)}
     return out.select(

@@ -21,7 +21,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from maskferry.functions.names import resolve
 from maskferry.functions.service import ServiceContext
@@ -65,11 +66,12 @@ def remote(
     transport: Callable[[str], str],
     batch_rows: int = MAX_BATCH_ROWS,
     batch_chars: int | None = None,
+    remember: int = 0,
 ) -> Protector:
     """Protect by the service behind ``transport`` (see ``operators.protect.protect_remote``)."""
 
     def run(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return protect_remote(df, columns, context, transport, batch_rows, batch_chars)
+        return protect_remote(df, columns, context, transport, batch_rows, batch_chars, remember)
 
     return run
 
@@ -83,6 +85,15 @@ def local(key: bytes, context: str) -> Protector:
     return run
 
 
+def counting(protect: Protector, rows: Observation) -> Protector:
+    """``protect``, with the rows of its table counted while they are written: ``rows.get["rows"]``."""
+
+    def run(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return protect(df, columns).observe(rows, F.count(F.lit(1)).alias("rows"))
+
+    return run
+
+
 def check_target(spark: SparkSession, target: Target, columns: Sequence[str]) -> str:
     """Status of the existing target table; raises ``TargetMismatch`` unless 'new' or 'ok'."""
     status = target_status(describe_table(spark, target.name), columns, target.path)

@@ -68,3 +68,35 @@ def test_files_with_other_column_orders_leak_nothing(spark, tmp_path):
     with pytest.raises(ColumnListError):
         migrate_csv(spark, str(path), "email_address", service, Target(str(tmp_path / "lake2"), "d", "mixed"))
     assert not (tmp_path / "lake2").exists()
+
+
+def test_large_files_are_read_by_many_tasks(spark, tmp_path):
+    # made-up exports for the test: one with a record per line, one with quoted line breaks, one with carriage returns
+    path = tmp_path / "large exports"
+    path.mkdir()
+    rows = [(str(i), f"note {i}, with comma", "" if i % 3 else None) for i in range(4000)]
+    for name, note in (("plain", "{}"), ("broken", "{}\nsecond line\n"), ("returns", "{}\rsame line")):
+        with open(path / f"{name}.csv", "w", newline="") as out:
+            out.write("id,note,flag\r\n")
+            out.writelines(f'{name}{i},"{note.format(text)}",{"" if flag is None else chr(34) * 2}\r\n' for i, text, flag in rows)
+            out.write("\r\n")
+    want = {(name + i, note.format(text), flag) for name, note in (("plain", "{}"), ("broken", "{}\nsecond line\n"), ("returns", "{}\rsame line")) for i, text, flag in rows}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        got = scan_csv(spark, str(path)).collect()
+        assert len(got) == 12000 and set(map(tuple, got)) == want
+        assert scan_csv(spark, str(path / "plain.csv")).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_quote_that_never_closes_fails(spark, tmp_path):
+    (tmp_path / "open.csv").write_text('id,note\n1,fine\n2,"never closed\n3,lost\n')  # made-up damage for the test
+    with pytest.raises(Exception, match="never closes in .*open.csv, line 3"):
+        scan_csv(spark, str(tmp_path / "open.csv")).collect()
+
+
+def test_other_separators(spark, tmp_path):
+    (tmp_path / "semi.csv").write_text('id;note\n1;"a;b\nc"\n2;d,e\n')
+    assert sorted(map(tuple, scan_csv(spark, str(tmp_path / "semi.csv"), sep=";").collect())) == [("1", "a;b\nc"), ("2", "d,e")]

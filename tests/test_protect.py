@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from maskferry.functions.service import DigestService, ServiceContext
-from maskferry.operators.protect import decrypt_local, protect_local, protect_remote
+from maskferry.operators.protect import decrypt_local, protect_distinct, protect_local, protect_remote
 from maskferry.plans import migration_jobs, profile_jobs
 from tests.compare import assert_same
 
@@ -42,6 +42,44 @@ def test_batches_bounded(spark):
     assert protect_remote(df, "v", CTX, Counting()).count() == 2500
 
 
+class Logged(DigestService):
+    """A stand-in service that writes down what it is asked."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def __call__(self, request):
+        with open(self.path, "a") as log:
+            log.write(request + "\n")
+        return super().__call__(request)
+
+
+def test_remembered_values_are_sent_once(spark, tmp_path):
+    # a tenth of the rows, spread over all batches of one task, hold one value; far more values than are remembered
+    i = F.col("id")
+    df = spark.range(30000).select(
+        F.when(i % 10 == 0, "often").otherwise(i.cast("string")).alias("v"), F.when(i % 3 > 0, (i % 7).cast("string")).alias("w")
+    ).coalesce(1)
+    got = protect_remote(df, "v,w", CTX, Logged(str(tmp_path / "log")), remember=10000)
+    assert collections.Counter(got.collect()) == collections.Counter(protect_remote(df, "v,w", CTX, DigestService()).collect())
+    sent = [record for line in open(tmp_path / "log") for record in json.loads(line)["RECORDS"]]
+    assert sum(r.get("0") == "often" for r in sent) == 1 and len(sent) == 27001
+    assert collections.Counter(r["1"] for r in sent if "1" in r) == {str(n): 1 for n in range(7)}
+
+
+def test_few_values_are_remembered():
+    known, sent = [{}], []
+
+    def send(rows):
+        sent.extend(v for (v,) in rows)
+        return [[v.upper()] for (v,) in rows]
+
+    long = "x" * 1000
+    for batch in (["a", None, "b", "a"], ["a", "c"], ["a", "b", long], [], [long]):
+        assert protect_distinct([batch], known, 2, send) == [[v and v.upper() for v in batch]]
+    assert sent == ["a", "b", "c", "b", long, long] and list(known[0]) == ["a", "b"]
+
+
 class Broken(DigestService):
     """A stand-in service that corrupts its replies in one chosen way."""
 
