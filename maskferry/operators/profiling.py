@@ -8,6 +8,7 @@ shuffle and never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,3 +114,23 @@ def top_frequent_values(df: DataFrame, columns: str | Sequence[str], k: int = 10
         .where(F.col("rank") <= k)
         .select("column_name", F.col("rank").cast("int"), "value", F.col("rows").cast("bigint"))
     )
+
+
+def singled_out(df: DataFrame, person: str, columns: Sequence[str]) -> DataFrame:
+    """How far each combination of ``columns`` tells persons apart: columns, groups, smallest, singled_out.
+
+    One row per non-empty set of the columns. A group is all rows with equal
+    values in the set (NULL equals NULL); ``smallest`` is the fewest persons
+    in a group, ``singled_out`` the persons with a group to themselves. A
+    person's repeated rows count once per group, and rows without a person's
+    id count as one person. All sets are counted in one pass, and repeats are
+    combined before the shuffle. An empty table gives no rows.
+    """
+    who, keys = F.struct(F.col(quote_name(person))), [F.col(quote_name(c)) for c in columns]
+    sets = [list(chosen) for n in range(1, len(keys) + 1) for chosen in combinations(keys, n)]
+    name = F.concat_ws(",", *[F.when(F.grouping(key) == 0, F.lit(c)) for key, c in zip(keys, columns)])
+    groups = df.groupingSets(sets, *keys).agg(name.alias("_set"), F.count_distinct(who).alias("_persons"), F.min(who).alias("_first"))
+    alone = F.when(F.col("_persons") == 1, F.col("_first"))
+    return groups.groupBy(F.col("_set").alias("columns")).agg(
+        F.count("*").alias("groups"), F.min("_persons").alias("smallest"), F.count_distinct(alone).alias("singled_out")
+    )

@@ -54,3 +54,10 @@ def test_hot_value_counts(spark):
     df = spark.createDataFrame([("hot",)] * 400 + [("x",), ("y",), (None,)], "v string").repartition(7)
     got = {r.value: r.rows for r in profiling.top_frequent_values(df, "v", 2).collect()}
     assert got == {"hot": 400, "x": 1}
+
+
+def test_persons_singled_out(spark):
+    # made-up people for the test: Oslo holds 1 and 2, only 3 has no city, 1 moved to Rome
+    rows = [(1, "Oslo", "F"), (1, "Oslo", "F"), (2, "Oslo", "M"), (3, None, "M"), (1, "Rome", "F")]
+    found = profiling.singled_out(spark.createDataFrame(rows, "id int, city string, gender string"), "id", ["city", "gender"])
+    assert {tuple(r) for r in found.collect()} == {("city", 3, 1, 2), ("gender", 2, 1, 1), ("city,gender", 4, 1, 3)}

@@ -9,7 +9,8 @@ from maskferry.operators.protect import decrypt_local, protect_local
 from maskferry.plans import export_jobs, migration_jobs, service_jobs
 from maskferry.plans.exports import migrate_export_files
 from maskferry.plans.increments import with_valid_to
-from maskferry.plans.pipelines import Target, remote, rotate_target
+from maskferry.plans.pipelines import Target, publish, remote, rotate_target
+from maskferry.plans.retention import remove_expired
 from maskferry.functions.service import DigestService, ServiceContext, digest_token
 from tests.compare import assert_same
 
@@ -49,6 +50,21 @@ def test_new_key_replaces_the_old_one(spark, tmp_path):
     assert old.hex() not in text.lower() and "oooooooo" not in text
 
 
+def test_expired_persons_leave_the_target(spark, tmp_path):
+    # made-up people for the test: 1 changed lately, 2 did not, 3 has no time in one row; the last ones have no id
+    rows = [("1", "2024-01-01 00:00:00", "a"), ("1", "2025-07-01 00:00:00", "b\n"), ("1", "2024-01-01 00:00:00", "a"), ("2", "2025-06-30 23:59:59.9", "c"),
+            ("2", "2024-01-01 00:00:00", ""), ("3", None, None), ("3", "2024-01-01 00:00:00", "d"), (None, "2024-01-01 00:00:00", "e")]
+    people = spark.createDataFrame(rows, "id string, at string, note string")
+    target = Target(str(tmp_path / "it's a lake"), "retention_db", "people")
+    publish(people, "note", lambda df, columns: df, target)
+    for _ in range(2):
+        found = remove_expired(spark, target.name, "id", "at", "2025-07-01 00:00:00")
+        assert sorted(map(str, map(tuple, found.collect()))) == sorted(str(r) for r in rows if r[0] in ("1", "3"))
+    with pytest.raises(Exception):
+        remove_expired(spark, target.name, "id", "missing", "2025-07-01 00:00:00")
+    assert spark.table(target.name).count() == 5
+
+
 def test_versions_end_when_a_later_one_begins(spark):
     day = lambda d: datetime.datetime(2025, 1, d)
     rows = [(1, None, "a"), (1, day(2), "b"), (1, day(2), "c"), (1, day(2), "c"), (1, day(5), "d"), (2, None, "e"), (2, None, "e")]
