@@ -30,7 +30,8 @@ REMEMBERED = 1 << 19
 UNKNOWN = "und"
 # Signs that regular expressions count as parts of words though they are numbers, such as fractions.
 NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
+LETTERS, SIGNS = re.compile(r"[^\W\d_]+"), re.compile(f"[{NUMBERS}]")
+SINGLE = frozenset(NUMBERS)
 
 
 def read_pieces(source: bytes) -> np.ndarray:
@@ -97,6 +98,13 @@ class Lattice:
         return counts
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text, in lower case: its longest runs of letters."""
+    lower = (text or "").lower()
+    # Few texts hold such signs, and looking for them in an expression takes longer than all the rest.
+    return LETTERS.findall(lower if lower.isascii() or SINGLE.isdisjoint(set(lower)) else SIGNS.sub(" ", lower))
+
+
 def parts_of(word: str) -> list[bytes]:
     raw = word.encode("utf-8", "replace")
     return [raw[at : at + PART] for at in range(0, len(raw), PART)]
@@ -107,7 +115,7 @@ def _count_words(text: str):
         for pdf in batches:
             counts: Counter = Counter()
             for t, language in zip(pdf[text], pdf["language"]):
-                counts.update((p, language) for w in LETTERS.findall((t or "").lower()) for p in parts_of(w))
+                counts.update((p, language) for w in words_of(t) for p in parts_of(w))
             yield pd.DataFrame({"word": [w for w, _ in counts], "language": [x for _, x in counts], "n": list(counts.values())})
 
     return count
@@ -165,7 +173,7 @@ def _predict(source) -> callable:
         for texts in batches:
             found: list[tuple[str, float]] = []
             for some in slices(texts):
-                words = [LETTERS.findall((t or "").lower()) for t in some]
+                words = [words_of(t) for t in some]
                 if len(known) > REMEMBERED:
                     known, scores = {}, scores[:0]
                 new = list({w for own in words for w in own if w not in known})
