@@ -2,8 +2,8 @@
 
 Words (ASCII letters in lower case) are cut into pieces of a fixed public
 vocabulary. The counts of all pieces and of all neighbouring ones in the
-training texts come first; attention is then trained on random windows of
-all training texts, by all tasks at once, whose parameters are averaged. The
+training texts come first; attention is then trained on every window of the
+training texts, by all tasks at once, whose parameters are averaged. The
 most frequent pieces are symbols of their own, the others share symbols with
 pieces of similar frequency and split their probability by frequency.
 """
@@ -23,8 +23,8 @@ from maskferry.llm import attention
 from maskferry.llm.staging import pin, sum_over_tasks
 from maskferry.llm.word_blocks import BETWEEN, Numbers, added, dealt, new_block, over_all_blocks, shards_for, squeezed, unsqueezed
 
-# The share of all windows that the model is trained on, the pace of training, and symbols shared by several pieces.
-TRAINED_SHARE, RATE, SHARED = 1 / 16, 0.01, 32
+# The pace of training, windows in one step of it, and symbols shared by several pieces.
+RATE, AT_ONCE, SHARED = 0.01, 256, 32
 # Words in a block, about: what a task computes with at once takes about a hundred bytes for each.
 BLOCK_WORDS = 1 << 18
 BLOCKS = "block long, ids array<string>, ends binary, trains binary, numbers binary, words binary, held binary, counts binary, pieces binary, sizes binary"
@@ -162,9 +162,9 @@ def fit_model(blocks: DataFrame, size: int) -> tuple[np.ndarray, ...]:
         for row in rows(batches):
             seen, at, wanted = (texts := Texts(row, size - 1)).windows(symbol)
             counted = texts.in_training(at)
-            some = np.nonzero(counted.any(axis=1) & (np.random.default_rng(row["block"]).random(len(at)) < TRAINED_SHARE))[0]
+            some = np.nonzero(counted.any(axis=1))[0]
             if len(some):
-                flat = attention.trained(flat, tables, seen[some], wanted[some], counted[some], RATE)
+                flat = attention.trained(flat, tables, seen[some], wanted[some], counted[some], RATE, AT_ONCE)
                 weight += len(some)
         return np.append(flat * weight, weight)
 

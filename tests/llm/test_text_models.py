@@ -51,6 +51,14 @@ def test_texts_are_scored(spark, monkeypatch):
     assert alone.n_known == alone.train_tokens == 0 and alone.base_score == 0
 
 
+def test_every_window_is_learned_from(spark, monkeypatch):
+    fit, models = lm_scores.fit_model, []
+    monkeypatch.setattr(lm_scores, "fit_model", lambda *given: models.append(fit(*given)) or models[-1])
+    docs = spark.createDataFrame([(1, "river stone")], "doc_id long, text string").coalesce(1)
+    lm_scores.score_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), F.lit(True))
+    assert not np.array_equal(models[0][-1], attention.untrained())
+
+
 def test_order_of_words_is_learned(spark):
     cycle = [w for w in WORDS if w.isalpha()][:8]
     docs = [(k, " ".join((cycle * 8)[k % 8 : k % 8 + 50])) for k in range(300)]
