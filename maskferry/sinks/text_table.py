@@ -15,10 +15,10 @@ is the marker itself, a control-character string no real text holds.)
 Records end with a line feed, set explicitly: left to detection, a reader
 may take a carriage return inside the first value for the record separator.
 Corrupt input fails the read instead of being dropped. Because records may
-span lines, readers use ``multiLine``: each file is one read task. Writers
-emit one file per task, so read parallelism follows write parallelism. Files
-are compressed with gzip, which halves even random tokens and which Spark and
-Hive read as they are.
+span lines, readers use ``multiLine``, which reads each file whole in one
+task. Writers therefore start a new file after ``FILE_ROWS`` records, so what
+a task reads does not grow with the table. Files are compressed with gzip,
+which halves even random tokens and which Spark and Hive read as they are.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 
 NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 
+FILE_ROWS = 100_000
+
 CSV_WRITE_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -43,6 +45,7 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "compression": "gzip",
     "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": str(FILE_ROWS),
 }
 
 CSV_READ_OPTIONS = {

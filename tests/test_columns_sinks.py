@@ -1,11 +1,12 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from maskferry.functions.names import ColumnListError
 from maskferry.operators import columns
 from maskferry.plans import profile_jobs
-from maskferry.sinks.text_table import append_csv, read_csv_folder, register_external_table, target_status
+from maskferry.sinks.text_table import FILE_ROWS, append_csv, read_csv_folder, register_external_table, target_status
 from tests.compare import assert_same
 
 AWKWARD = [None, "", "\\N", "a,b", "l1\nl2", " p ", 'q"q', "b\\s", "x\r\ny", '""', "Zoë", "\r", "\t", "#c", "\u0000"]
@@ -116,3 +117,12 @@ def test_locations_are_compared_whole():
 
     assert same_location("file:/data/p.parquet/", "/data/p.parquet") and same_location("file:///a", "/a")
     assert not same_location("file:/z/data/p.parquet", "/data/p.parquet")
+
+
+def test_large_tables_are_written_as_files_of_bounded_size(spark, tmp_path):
+    path, rows = str(tmp_path / "large"), 2 * FILE_ROWS + 1
+    append_csv(spark.range(0, rows, 1, 1).select(F.col("id").cast("string"), F.lit("two\nlines").alias("note")), path)
+    back = read_csv_folder(spark, path, ["id", "note"])
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(sizes) == [1, FILE_ROWS, FILE_ROWS]
+    assert back.where("note = 'two\nlines'").select("id").distinct().count() == rows
