@@ -246,18 +246,17 @@ def check_local_target(
         cell = F.call_function("try_to_binary", F.col(quote_name(name)), F.lit("hex"))
         return F.call_function("try_aes_decrypt", cell, k, F.lit("GCM"), F.lit("DEFAULT"), aad)
 
-    def long(df: DataFrame, value) -> DataFrame:
-        cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(quote_name(n)).isNotNull().alias("there"), value(n).alias("plain")) for n in names])
-        return df.select(F.col(quote_name(key_column_name)).cast("string").alias("id"), F.inline(cells)).where("there")
-
-    before = long(source, lambda n: text_of(F.col(quote_name(n)), types[n]).cast("binary"))
-    after = long(target, opened)
-    # Values meet by digest: equal cells are combined first, and no plain text is shuffled.
-    value = [F.col("column_name"), F.sha2(F.concat(F.col("id").cast("binary"), F.lit(b"|"), F.col("plain")), 256).alias("digest")]
-    both = (
-        before.groupBy(*value).agg(F.count("*").alias("s"), F.lit(0).alias("t"))
-        .union(after.groupBy(*value).agg(F.lit(0).alias("s"), F.count("*").alias("t")))
-        .groupBy("column_name", "digest").agg(F.sum("s").alias("s"), F.sum("t").alias("t"))
+    def digests(df: DataFrame, value, in_source: bool) -> DataFrame:
+        # Values meet by digest, so no plain text is shuffled; it only has to tell apart the values of one id.
+        cells = [(F.col(quote_name(n)).isNotNull(), F.substring(F.unhex(F.sha2(value(n), 256)), 1, 8)) for n in names]
+        flat = [c for i, (there, digest) in enumerate(cells) for c in (there.alias(f"there{i}"), digest.alias(f"digest{i}"))]
+        return df.select(F.col(quote_name(key_column_name)).cast("string").alias("id"), F.lit(in_source).alias("in_source"), *flat)
+
+    # Whole rows are shuffled, once; all cells of an id are then in one task, which takes them apart.
+    rows = digests(source, lambda n: text_of(F.col(quote_name(n)), types[n]).cast("binary"), True).union(digests(target, opened, False)).repartition("id")
+    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"there{i}").alias("there"), F.col(f"digest{i}").alias("digest")) for i, n in enumerate(names)])
+    both = rows.select("id", "in_source", F.inline(cells)).where("there").groupBy("id", "column_name", "digest").agg(
+        F.count_if("in_source").alias("s"), F.count_if(~F.col("in_source")).alias("t")
     )
     unreadable, wrong = F.col("digest").isNull(), F.col("digest").isNotNull() & (F.col("s") == 0)
     found = both.groupBy("column_name").agg(

@@ -1,5 +1,6 @@
 import collections
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +176,14 @@ def test_damaged_and_moved_cells_are_found(spark):
     target = spark.createDataFrame(rows, "id long, name string, code string")
     found = {r.column_name: tuple(r)[1:] for r in check_local_target(df, target, "id", "name,code", key, "ctx").collect()}
     assert found == {"name": (3, 3, 1, 0), "code": (2, 2, 0, 1)}
+
+
+def test_cells_are_checked_where_their_rows_meet(spark):
+    from maskferry.operators.protect import check_local_target, protect_local
+
+    # made-up rows and key for the test
+    source = spark.createDataFrame([(1, "Ann", "Lee"), (2, None, "Poe")], "id int, a string, b string")
+    found = check_local_target(source, protect_local(source, "a,b", b"k" * 32, "c"), "id", "a,b", b"k" * 32, "c")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id#" in plan and not re.search(r"hashpartitioning\([^)]*digest", plan)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 1, 0, 0), ("b", 2, 2, 0, 0)]
