@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,31 +48,38 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(cells))
 
 
+def short_bytes(text: Column) -> Column:
+    """Different bytes for different texts, 16 at most: a text of 16 bytes or more is replaced by a digest."""
+    raw = text.cast("binary")
+    return F.when(F.octet_length(raw) < 16, raw).otherwise(F.substring(F.unhex(F.sha2(raw, 256)), 1, 16))
+
+
 def column_quality_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empty strings, exact distinct non-NULL values, longest text.
 
     ``empty`` and ``max_length`` are NULL for non-string columns; lengths count
     Unicode code points. One scan: cells are counted per (column, value) with
-    map-side combining, then summarised per column. Texts of over 64 characters
-    are counted by their SHA-256, so long texts are not shuffled.
+    map-side combining, then summarised per column. Columns go by number and
+    texts by at most 16 bytes (see ``short_bytes``), so that the many different
+    values a task counts take little memory, and long texts are not shuffled.
     """
-    length = F.length("value")
-    short = F.when(length > 64, F.sha2("value", 256)).otherwise(F.col("value"))
-    cells = _long_values(df, df.columns).select("column_name", short.alias("value"), length.alias("length"))
-    counted = cells.groupBy("column_name", "value", "length").agg(F.count(F.lit(1)).alias("n"))
-    summary = counted.groupBy("column_name").agg(
+    types = {f.name: f.dataType for f in df.schema.fields}
+    texts = [text_of(F.col(quote_name(c)), types[c]) for c in df.columns]
+    cells = F.array(*[F.struct(F.lit(i).alias("at"), short_bytes(t).alias("value"), F.length(t).alias("length")) for i, t in enumerate(texts)])
+    counted = df.select(F.inline(cells)).groupBy("at", "value", "length").agg(F.count(F.lit(1)).alias("n"))
+    summary = counted.groupBy("at").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empty"),
+        F.sum(F.when(F.col("length") == 0, F.col("n")).otherwise(0)).alias("empty"),
         F.count("value").alias("distinct_values"),
         F.max("length").alias("max_length"),
     )
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     is_string = F.col("column_name").isin(strings) if strings else F.lit(False)
     # A table without rows still has columns.
-    every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    every = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "at int, column_name string")
     counts = ["rows", "nulls", "empty", "distinct_values"]
-    summary = every.join(summary, "column_name", "left").fillna(0, counts)
+    summary = every.join(summary, "at", "left").fillna(0, counts)
     return summary.select(
         "column_name",
         F.col("rows").cast("bigint").alias("rows"),

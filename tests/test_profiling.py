@@ -61,3 +61,12 @@ def test_persons_singled_out(spark):
     rows = [(1, "Oslo", "F"), (1, "Oslo", "F"), (2, "Oslo", "M"), (3, None, "M"), (1, "Rome", "F")]
     found = profiling.singled_out(spark.createDataFrame(rows, "id int, city string, gender string"), "id", ["city", "gender"])
     assert {tuple(r) for r in found.collect()} == {("city", 3, 1, 2), ("gender", 2, 1, 1), ("city,gender", 4, 1, 3)}
+
+
+def test_values_are_counted_by_few_bytes(spark):
+    # made-up texts for the test: short, just long enough for a digest, long
+    texts = ["", "a", "é" * 7, "x" * 15, "x" * 16, "x" * 17, "y" * 5000, None]
+    found = spark.createDataFrame([(t,) for t in texts * 2], "t string").select(profiling.short_bytes(F.col("t")).alias("b")).distinct().collect()
+    assert len(found) == len(texts) and max(len(r.b or b"") for r in found) == 16
+    plan = profiling.column_quality_profile(spark.createDataFrame([("a", 1)], "t string, n int"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [at#" in plan and "Aggregate [column_name#" not in plan
