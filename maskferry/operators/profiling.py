@@ -123,6 +123,12 @@ def top_frequent_values(df: DataFrame, columns: str | Sequence[str], k: int = 10
     )
 
 
+def _code(df: DataFrame, column: str) -> Column:
+    """A column's values for comparing: texts of 16 bytes or more become a digest of 16 bytes, shorter ones stay."""
+    value = F.col(quote_name(column))
+    return short_bytes(value) if isinstance(df.schema[column].dataType, T.StringType) else value
+
+
 def singled_out(df: DataFrame, person: str, columns: Sequence[str]) -> DataFrame:
     """How far each combination of ``columns`` tells persons apart: columns, groups, smallest, singled_out.
 
@@ -130,14 +136,28 @@ def singled_out(df: DataFrame, person: str, columns: Sequence[str]) -> DataFrame
     values in the set (NULL equals NULL); ``smallest`` is the fewest persons
     in a group, ``singled_out`` the persons with a group to themselves. A
     person's repeated rows count once per group, and rows without a person's
-    id count as one person. All sets are counted in one pass, and repeats are
-    combined before the shuffle. An empty table gives no rows.
+    id count as one person. An empty table gives no rows.
+
+    Each person's rows are brought together first, so persons are then
+    counted per group without being shuffled for every set.
     """
-    who, keys = F.struct(F.col(quote_name(person))), [F.col(quote_name(c)) for c in columns]
-    sets = [list(chosen) for n in range(1, len(keys) + 1) for chosen in combinations(keys, n)]
-    name = F.concat_ws(",", *[F.when(F.grouping(key) == 0, F.lit(c)) for key, c in zip(keys, columns)])
-    groups = df.groupingSets(sets, *keys).agg(name.alias("_set"), F.count_distinct(who).alias("_persons"), F.min(who).alias("_first"))
+    who, keys = F.col(quote_name(person)), [f"_{i}" for i in range(len(columns))]
+    codes = F.struct(*[_code(df, c).alias(k) for c, k in zip(columns, keys)])
+    persons = df.groupBy(F.struct(who).alias("_who")).agg(F.collect_set(codes).alias("_codes"))
+    sets = [chosen for n in range(1, len(keys) + 1) for chosen in combinations(range(len(keys)), n)]
+
+    def groups_of(number: int, chosen: tuple[int, ...]) -> Column:
+        """A person's groups in one set of columns, each once; columns outside of the set are NULL."""
+
+        def group(code: Column) -> Column:
+            kept = [code[k] if i in chosen else F.when(F.lit(False), code[k]) for i, k in enumerate(keys)]
+            return F.struct(F.lit(number).alias("_set"), *[c.alias(k) for c, k in zip(kept, keys)])
+
+        return F.array_distinct(F.transform("_codes", group))
+
+    every = F.concat(*[groups_of(number, chosen) for number, chosen in enumerate(sets)])
+    groups = persons.select("_who", F.inline(every)).groupBy("_set", *keys).agg(F.count("*").alias("_persons"), F.min("_who").alias("_first"))
     alone = F.when(F.col("_persons") == 1, F.col("_first"))
-    return groups.groupBy(F.col("_set").alias("columns")).agg(
-        F.count("*").alias("groups"), F.min("_persons").alias("smallest"), F.count_distinct(alone).alias("singled_out")
-    )
+    found = groups.groupBy("_set").agg(F.count("*").alias("groups"), F.min("_persons").alias("smallest"), F.count_distinct(alone).alias("singled_out"))
+    names = F.array(*[F.lit(",".join(columns[i] for i in chosen)) for chosen in sets])
+    return found.select(names[F.col("_set")].alias("columns"), "groups", "smallest", "singled_out")

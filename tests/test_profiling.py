@@ -70,3 +70,8 @@ def test_values_are_counted_by_few_bytes(spark):
     assert len(found) == len(texts) and max(len(r.b or b"") for r in found) == 16
     plan = profiling.column_quality_profile(spark.createDataFrame([("a", 1)], "t string, n int"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [at#" in plan and "Aggregate [column_name#" not in plan
+
+
+def test_persons_are_not_shuffled_for_every_set(spark):
+    rows = spark.createDataFrame([(1, "a", "b", "c")], "id int, x string, y string, z string")
+    assert "Expand" not in profiling.singled_out(rows, "id", ["x", "y", "z"])._jdf.queryExecution().optimizedPlan().toString()
