@@ -33,7 +33,9 @@ SHAPES = {
     "query": (SYMBOLS + 2, NARROW), "key": (SYMBOLS + 2, NARROW), "value": (SYMBOLS + 2, NARROW), "here": (SYMBOLS + 2, WIDE),
     "mix": (NARROW, WIDE), "distance": (STEP + BEFORE,), "group": (WIDE, SIDE), "gate": (SIDE, WIDE), "inside": (WIDE, SIDE),
 }
-SIZE = sum(int(np.prod(s)) for s in SHAPES.values())
+# Where each array ends in the flat one.
+UPTO = dict(zip(SHAPES, np.cumsum([np.prod(s) for s in SHAPES.values()]).tolist()))
+SIZE = UPTO["inside"]
 # How far back each key of a window lies from each query; negative ones lie ahead.
 BACK = BEFORE + np.arange(STEP)[:, None] - np.arange(STEP + BEFORE)
 
@@ -41,10 +43,9 @@ BACK = BEFORE + np.arange(STEP)[:, None] - np.arange(STEP + BEFORE)
 def named(flat: np.ndarray) -> dict[str, np.ndarray]:
     """The parameters as views into one flat array."""
     found, at = {}, 0
-    for name, shape in SHAPES.items():
-        size = int(np.prod(shape))
-        found[name] = flat[at : at + size].reshape(shape)
-        at += size
+    for name, upto in UPTO.items():
+        found[name] = flat[at:upto].reshape(SHAPES[name])
+        at = upto
     return found
 
 
@@ -96,16 +97,17 @@ class Model:
         self.values[OUTSIDE] = 0
 
     def attend(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Weights of all keys for each query, their sum, the mixed values, and the layer that predicts."""
+        """Queries, keys and values, weights of all keys for each query, their sum, the mixed values, and the layer that predicts."""
         now = seen[:, BEFORE:]
-        weights = self.own["query"].take(now, 0) @ self.own["key"].take(seen, 0).transpose(0, 2, 1)
+        queries, keys, values = self.own["query"].take(now, 0), self.own["key"].take(seen, 0), self.values.take(seen, 0)
+        weights = queries @ _turned(keys)
         np.exp(weights, out=weights)
         weights *= self.nearness
-        mixed = weights @ self.values.take(seen, 0)
+        mixed = weights @ values
         total, mixed = mixed[:, :, -1:], mixed[:, :, :-1] / mixed[:, :, -1:]
         layer = mixed.reshape(-1, NARROW) @ self.own["mix"]
         layer += self.own["here"].take(now.ravel(), 0)
-        return weights, total, mixed, np.maximum(layer, 0, out=layer)
+        return queries, keys, values, weights, total, mixed, np.maximum(layer, 0, out=layer)
 
     def predict(self, layer: np.ndarray, last: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
         """Odds of all groups, odds of the symbols inside the given groups, and what those were computed from."""
@@ -117,7 +119,9 @@ class Model:
         insides = gated @ own["inside"]
         insides += self.insides.take(last * SIDE + group, 0)
         for odds in (groups, insides):
-            np.exp(np.minimum(odds, MOST, out=odds), out=odds)
+            if odds.max(initial=0) > MOST:
+                np.minimum(odds, MOST, out=odds)
+            np.exp(odds, out=odds)
         return groups, insides, gated
 
     def log_probabilities(self, seen: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -133,38 +137,54 @@ class Model:
 
     def gradient(self, seen: np.ndarray, wanted: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss over the ``counted`` symbols."""
-        own, flat = self.own, np.zeros(SIZE, np.float32)
-        out, now = named(flat), seen[:, BEFORE:]
-        weights, total, mixed, layer = self.attend(seen)
+        own, flat, seen = self.own, np.zeros(SIZE, np.float32), seen.astype(np.intp)
+        out, now, ones = named(flat), seen[:, BEFORE:].ravel(), np.ones(SIDE, np.float32)
+        queries, keys, values, weights, total, mixed, layer = self.attend(seen)
         weights /= total
-        weights *= (seen != OUTSIDE)[:, None, :]
-        target, share = wanted.ravel(), (counted / max(1, counted.sum())).astype(np.float32).reshape(-1, 1)
-        group, rows = target // SIDE, np.arange(len(target))
-        groups, insides, gated = self.predict(layer, now.ravel(), group)
+        window, place = np.nonzero(seen == OUTSIDE)
+        weights[window, :, place] = 0
+        target, share = wanted.ravel(), (counted / max(1, counted.sum())).astype(np.float32).ravel()
+        group, rows = target // SIDE, np.arange(len(target)) * SIDE
+        groups, insides, gated = self.predict(layer, now, group)
         for odds, at in ((groups, group), (insides, target % SIDE)):
-            odds /= odds.sum(axis=1, keepdims=True)
-            odds[rows, at] -= 1
-            odds *= share
-        out["group"][:], out["inside"][:] = layer.T @ groups, gated.T @ insides
+            odds *= (share / (odds @ ones))[:, None]
+            odds.ravel()[rows + at] -= share
+        out["group"][:], out["inside"][:] = _product(layer, groups), _product(gated, insides)
         back = insides @ own["inside"].T
-        _scatter(out["gate"], group, back * layer)
-        back = (back * own["gate"][group] + groups @ own["group"].T) * (layer > 0)
-        out["mix"][:] = mixed.reshape(-1, NARROW).T @ back
+        member = np.zeros((len(target), SIDE), np.float32)
+        member.ravel()[rows + group] = 1
+        out["gate"][:] = _product(member, back * layer)
+        back *= own["gate"].take(group, 0)
+        back += groups @ own["group"].T
+        back *= layer > 0
+        out["mix"][:] = _product(mixed.reshape(-1, NARROW), back)
         onto = (back @ own["mix"].T).reshape(mixed.shape)
-        pull = weights * (onto @ own["value"][seen].transpose(0, 2, 1) - (onto * mixed).sum(axis=2, keepdims=True))
+        pull = onto @ _turned(values[:, :, :-1])
+        pull -= np.einsum("wqn,wqn->wq", onto, mixed)[:, :, None]
+        pull *= weights
         out["distance"][:] = np.bincount(np.abs(BACK).ravel(), np.where(BACK >= 0, pull.sum(axis=0), 0).ravel(), len(out["distance"]))
         _scatter(out["here"], now, back)
-        _scatter(out["query"], now, pull @ own["key"][seen])
-        _scatter(out["key"], seen, pull.transpose(0, 2, 1) @ own["query"][now])
-        _scatter(out["value"], seen, weights.transpose(0, 2, 1) @ onto)
+        _scatter(out["query"], now, pull @ keys)
+        _scatter(out["key"], seen.ravel(), pull.transpose(0, 2, 1) @ queries)
+        _scatter(out["value"], seen.ravel(), weights.transpose(0, 2, 1) @ onto)
         return flat
 
 
+def _turned(rows: np.ndarray) -> np.ndarray:
+    """Each window's matrix transposed, as a copy, which is multiplied faster."""
+    return np.ascontiguousarray(rows.transpose(0, 2, 1))
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right`` for long arrays, in parts of a few windows, which is faster than at once."""
+    size = 4 * STEP if len(left) % (4 * STEP) == 0 else STEP
+    return (left.reshape(-1, size, left.shape[1]).transpose(0, 2, 1) @ right.reshape(-1, size, right.shape[1])).sum(axis=0)
+
+
 def _scatter(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of ``rows`` to the row of ``table`` that ``at`` names."""
-    width = table.shape[1]
-    cell = (at.reshape(-1, 1) * width + np.arange(width)).ravel()
-    table += np.bincount(cell, rows.ravel(), table.size).reshape(table.shape).astype(np.float32)
+    """Fill each row of ``table`` with the sum of those ``rows`` for which ``at`` names it."""
+    for k, column in enumerate(rows.reshape(len(at), -1).T.astype(np.float64, order="C")):
+        table[:, k] = np.bincount(at, column, len(table))
 
 
 def trained(flat: np.ndarray, tables: tuple[np.ndarray, np.ndarray], seen: np.ndarray, wanted: np.ndarray, counted: np.ndarray, rate: float, batch: int = 96) -> np.ndarray:

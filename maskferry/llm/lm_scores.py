@@ -36,15 +36,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in (line.split() for line in f if line.strip())}
 
 
-def cut_words(words: list[bytes], ranks: dict[bytes, int], encoder) -> tuple[np.ndarray, np.ndarray]:
+def piece_lengths(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each piece, by its rank."""
+    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+    lengths[list(ranks.values())] = [len(p) for p in ranks]
+    return lengths
+
+
+def cut_words(words: list[bytes], lengths: np.ndarray, encoder) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of all words, each with a space before it, and how many each word has."""
     text = (b" " + b" ".join(words)).decode("utf-8", "replace")
     pieces = np.array(encoder.encode_ordinary(text), np.int32)
-    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-    lengths[list(ranks.values())] = [len(p) for p in ranks]
-    begins = np.cumsum(lengths[pieces]) - lengths[pieces]
-    starts = np.cumsum([0, *(len(w) + 1 for w in text.encode().split(b" ")[1:])])
-    return pieces, np.diff(np.searchsorted(begins, starts))
+    upto = np.cumsum(lengths[pieces])
+    # Words hold no space, so that each one begins at a space.
+    starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord(" "))
+    return pieces, np.diff(np.searchsorted(upto, starts, side="right"), append=len(pieces))
 
 
 def _pack(source, shards: int):
@@ -52,12 +58,12 @@ def _pack(source, shards: int):
         from tiktoken import Encoding
 
         ranks, seen = source.value, 0
-        encoder = Encoding("pieces", pat_str=r" ?[^ ]+", mergeable_ranks=ranks, special_tokens={})
+        encoder, lengths = Encoding("pieces", pat_str=r" ?[^ ]+", mergeable_ranks=ranks, special_tokens={}), piece_lengths(ranks)
 
         def block(ids: list, trains: list, texts: list[np.ndarray], numbers: Numbers) -> pd.DataFrame:
             words, place, held = dealt(list(numbers), shards)
             flat, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
-            pieces, cut = cut_words(words, ranks, encoder) if words else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+            pieces, cut = cut_words(words, lengths, encoder) if words else (np.zeros(0, np.int32), np.zeros(0, np.int64))
             flat = place[flat] if words else flat
             counts = np.bincount(flat[np.repeat(trains, sizes)], minlength=len(words))
             held, counts = squeezed(held), squeezed(counts)

@@ -51,6 +51,17 @@ def test_texts_are_scored(spark, monkeypatch):
     assert alone.n_known == alone.train_tokens == 0 and alone.base_score == 0
 
 
+def test_words_cut_together_have_the_pieces_of_each_alone():
+    from tiktoken import Encoding
+
+    ranks = lm_scores.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoder, lengths = Encoding("pieces", pat_str=r" ?[^ ]+", mergeable_ranks=ranks, special_tokens={}), lm_scores.piece_lengths(ranks)
+    words = ["river", "zzyzx-über", "a", "\x1c", "\u00a0", "naïve" * 9, "音楽", "x"]
+    pieces, sizes = lm_scores.cut_words([w.encode() for w in words], lengths, encoder)
+    alone = [encoder.encode_ordinary(" " + w) for w in words]
+    assert sizes.tolist() == [len(own) for own in alone] and pieces.tolist() == sum(alone, [])
+
+
 def test_every_window_is_learned_from(spark, monkeypatch):
     fit, models = lm_scores.fit_model, []
     monkeypatch.setattr(lm_scores, "fit_model", lambda *given: models.append(fit(*given)) or models[-1])
@@ -110,6 +121,17 @@ def test_gradient_equals_differences():
         assert (loss(flat + step) - loss(flat - step)) / 2 == pytest.approx(slope @ step, rel=0.05, abs=1e-6), name
 
 
+def test_sums_by_place_and_products_in_parts():
+    rng = np.random.default_rng(4)
+    for windows in (1, 3, 4, 8):
+        left, right = (rng.integers(-9, 9, (windows * attention.STEP, k)).astype(np.float32) for k in (5, 7))
+        assert np.array_equal(attention._product(left, right), left.T @ right)
+        at, table, want = rng.integers(0, 6, len(left)), np.ones((9, 5), np.float32), np.zeros((9, 5))
+        np.add.at(want, at, left)
+        attention._scatter(table, at, left)
+        assert np.array_equal(table, want)
+
+
 @pytest.mark.parametrize("full", [lexical.FULL, 1 << 38])
 def test_best_documents(spark, monkeypatch, full):
     """Also with so little room below 2^53 that every product has few terms."""
