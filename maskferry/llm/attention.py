@@ -10,7 +10,7 @@ counts of neighbouring symbols foretell.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -20,8 +20,8 @@ SYMBOLS = SIDE * SIDE
 STEP, BEFORE = 24, 8
 # Numbers in a query, key or value, and in the layer that predicts.
 NARROW, WIDE = 16, 32
-# Windows computed at once.
-BATCH = 512
+# Windows computed at once: so few that all numbers in between stay in a core's cache.
+BATCH = 64
 # Stands before the first symbol of a text, and outside of it.
 START, OUTSIDE = SYMBOLS, SYMBOLS + 1
 # As many pairs are taken to follow each symbol in proportion to the frequency of all symbols.
@@ -38,6 +38,9 @@ UPTO = dict(zip(SHAPES, np.cumsum([np.prod(s) for s in SHAPES.values()]).tolist(
 SIZE = UPTO["inside"]
 # How far back each key of a window lies from each query; negative ones lie ahead.
 BACK = BEFORE + np.arange(STEP)[:, None] - np.arange(STEP + BEFORE)
+APART = np.abs(BACK).ravel()
+# A row for each group, with a one in its own column.
+MEMBER = np.eye(SIDE, dtype=np.float32)
 
 
 def named(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -137,13 +140,18 @@ class Model:
 
     def gradient(self, seen: np.ndarray, wanted: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss over the ``counted`` symbols."""
+        flat, share = np.zeros(SIZE, np.float32), (counted / max(1, counted.sum())).astype(np.float32)
+        for at in range(0, len(seen), BATCH):
+            some = slice(at, at + BATCH)
+            flat += self.slope(seen[some], wanted[some], share[some])
+        return flat
+
+    def slope(self, seen: np.ndarray, wanted: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """The gradient of the sum of losses, each times its ``share``."""
         own, flat, seen = self.own, np.zeros(SIZE, np.float32), seen.astype(np.intp)
         out, now, ones = named(flat), seen[:, BEFORE:].ravel(), np.ones(SIDE, np.float32)
         queries, keys, values, weights, total, mixed, layer = self.attend(seen)
-        weights /= total
-        window, place = np.nonzero(seen == OUTSIDE)
-        weights[window, :, place] = 0
-        target, share = wanted.ravel(), (counted / max(1, counted.sum())).astype(np.float32).ravel()
+        target, share = wanted.ravel(), share.ravel()
         group, rows = target // SIDE, np.arange(len(target)) * SIDE
         groups, insides, gated = self.predict(layer, now, group)
         for odds, at in ((groups, group), (insides, target % SIDE)):
@@ -151,22 +159,22 @@ class Model:
             odds.ravel()[rows + at] -= share
         out["group"][:], out["inside"][:] = _product(layer, groups), _product(gated, insides)
         back = insides @ own["inside"].T
-        member = np.zeros((len(target), SIDE), np.float32)
-        member.ravel()[rows + group] = 1
-        out["gate"][:] = _product(member, back * layer)
+        out["gate"][:] = _product(MEMBER.take(group, 0), back * layer)
         back *= own["gate"].take(group, 0)
         back += groups @ own["group"].T
         back *= layer > 0
         out["mix"][:] = _product(mixed.reshape(-1, NARROW), back)
         onto = (back @ own["mix"].T).reshape(mixed.shape)
-        pull = onto @ _turned(values[:, :, :-1])
-        pull -= np.einsum("wqn,wqn->wq", onto, mixed)[:, :, None]
+        onto /= total
+        # The last column of the values is one for all keys, so it takes away from each what the weights have in common.
+        pull = np.concatenate([onto, -np.vecdot(onto, mixed)[:, :, None]], axis=2) @ _turned(values)
         pull *= weights
-        out["distance"][:] = np.bincount(np.abs(BACK).ravel(), np.where(BACK >= 0, pull.sum(axis=0), 0).ravel(), len(out["distance"]))
+        out["distance"][:] = np.bincount(APART, pull.sum(axis=0).ravel(), len(out["distance"]))
         _scatter(out["here"], now, back)
         _scatter(out["query"], now, pull @ keys)
         _scatter(out["key"], seen.ravel(), pull.transpose(0, 2, 1) @ queries)
         _scatter(out["value"], seen.ravel(), weights.transpose(0, 2, 1) @ onto)
+        out["value"][OUTSIDE] = 0
         return flat
 
 
@@ -181,10 +189,20 @@ def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.reshape(-1, size, left.shape[1]).transpose(0, 2, 1) @ right.reshape(-1, size, right.shape[1])).sum(axis=0)
 
 
+@cache
+def _places(rows: int, width: int) -> np.ndarray:
+    """Where each number of a table lies in the flat array."""
+    return np.arange(rows * width).reshape(rows, width)
+
+
 def _scatter(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """Fill each row of ``table`` with the sum of those ``rows`` for which ``at`` names it."""
-    for k, column in enumerate(rows.reshape(len(at), -1).T.astype(np.float64, order="C")):
-        table[:, k] = np.bincount(at, column, len(table))
+    width = table.shape[1]
+    # Two neighbouring numbers are added at once, as one complex number.
+    kind, step = (np.complex64, width // 2) if width % 2 == 0 else (np.float32, width)
+    sums = np.zeros(len(table) * step, kind)
+    np.add.at(sums, _places(len(table), step).take(at, 0).ravel(), rows.reshape(-1).view(kind))
+    table[:] = sums.view(np.float32).reshape(table.shape)
 
 
 def trained(flat: np.ndarray, tables: tuple[np.ndarray, np.ndarray], seen: np.ndarray, wanted: np.ndarray, counted: np.ndarray, rate: float, batch: int = 96) -> np.ndarray:

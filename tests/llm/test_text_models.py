@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -121,6 +122,21 @@ def test_gradient_equals_differences():
         assert (loss(flat + step) - loss(flat - step)) / 2 == pytest.approx(slope @ step, rel=0.05, abs=1e-6), name
 
 
+def test_training_computes_with_few_windows_at_once():
+    rng, peaks = np.random.default_rng(5), []
+    model = some_model(rng)
+    for count in (attention.BATCH, 16 * attention.BATCH):
+        seen, wanted = (rng.integers(0, attention.SYMBOLS, (count, width)) for width in (attention.BEFORE + attention.STEP, attention.STEP))
+        model.gradient(seen, wanted, wanted >= 0)
+        tracemalloc.start()
+        whole = model.gradient(seen, wanted, wanted >= 0)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
+    halves = [model.gradient(seen[part], wanted[part], wanted[part] >= 0) for part in (slice(None, count // 2), slice(count // 2, None))]
+    assert whole == pytest.approx((halves[0] + halves[1]) / 2, abs=1e-6)
+
+
 def test_sums_by_place_and_products_in_parts():
     rng = np.random.default_rng(4)
     for windows in (1, 3, 4, 8):
